@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxrates.operators import marts, quality, series
-from fxrates.sources.tables import read_rates
+from fxrates.operators import loading, marts, monitoring, payloads, quality, requests, series
+from fxrates.sources.tables import read_rates, read_table
 
 
 # -- marts and dashboard tiles ------------------------------------------------
@@ -131,3 +131,118 @@ def base_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.backfill_gap_ranges(read_rates(spark, data_dir))
+
+
+# -- payloads -------------------------------------------------------------------
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "daily_responses")
+
+
+def _range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "range_responses")
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "backfill_requests")
+
+
+def validate_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.validate_payload(_daily(spark, data_dir))
+
+
+def validate_range_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.validate_range_payload(_range(spark, data_dir))
+
+
+def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_payload(_daily(spark, data_dir))
+
+
+def parse_range_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_range_payload(_range(spark, data_dir))
+
+
+def flatten_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.flatten_daily(_daily(spark, data_dir))
+
+
+def flatten_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.flatten_range(_range(spark, data_dir))
+
+
+def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.enforce_schema(payloads.flatten_daily_raw(_daily(spark, data_dir)))
+
+
+# -- backfill requests and load steps -----------------------------------------
+
+def validate_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.validate_date_range(_requests(spark, data_dir))
+
+
+def backfill_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.backfill_chunk_plan(_requests(spark, data_dir))
+
+
+def backfill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.backfill_overlap(_requests(spark, data_dir), read_rates(spark, data_dir))
+
+
+def _accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.accepted_range_rows(_range(spark, data_dir), _requests(spark, data_dir))
+
+
+def dedupe_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.dedupe_incoming(_accepted_range(spark, data_dir))
+
+
+def distinct_batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.distinct_batch_dates(_accepted_range(spark, data_dir))
+
+
+def distinct_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    dates = loading.distinct_batch_dates(_accepted_range(spark, data_dir))
+    return loading.distinct_existing_keys(read_rates(spark, data_dir), dates)
+
+
+def filter_dates_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    dates = loading.distinct_batch_dates(_accepted_range(spark, data_dir))
+    return loading.filter_dates_in(read_rates(spark, data_dir), dates)
+
+
+def anti_join_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    incoming = loading.daily_incoming(_daily(spark, data_dir))
+    return loading.anti_join_existing(incoming, read_rates(spark, data_dir))
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_report(_range(spark, data_dir), _requests(spark, data_dir), read_rates(spark, data_dir))
+
+
+def backfill_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.backfill_revisions(
+        _range(spark, data_dir), _requests(spark, data_dir), read_rates(spark, data_dir)
+    )
+
+
+# -- fetch monitoring -----------------------------------------------------------
+
+def fetch_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.fetch_health_by_day(_daily(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.late_arrivals(_daily(spark, data_dir))
+
+
+def rerun_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.rerun_conflicts(_daily(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.quarantine_summary(_daily(spark, data_dir), _range(spark, data_dir))
+
+
+def reconcile_archive_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.reconcile_archive_vs_table(_daily(spark, data_dir), read_rates(spark, data_dir))
