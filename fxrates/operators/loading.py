@@ -34,6 +34,7 @@ def keep_one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str])
     aggregated before the shuffle and never sorts a whole key group.
     """
     key = list(key)
+    prefer = [c for c in prefer if c not in key]
     rest = [c for c in rows.columns if c not in key and c not in prefer]
     best = F.min(F.struct(*[F.col(c) for c in prefer], *[F.col(c) for c in rest])).alias("_best")
     return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in [*prefer, *rest]])

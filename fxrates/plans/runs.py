@@ -12,13 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxrates.operators import loading, marts, monitoring, payloads, quality, requests, series
-from fxrates.sources.tables import read_rates, read_table
+from fxrates.plans import jobs
+from fxrates.session import new_work_dir
+from fxrates.sinks import archive, tables
+from fxrates.sinks.tables import append_load, new_load_id
+from fxrates.sources import csv_upload
+from fxrates.sources.tables import read_rates, read_table, table_path
 
 
 # -- marts and dashboard tiles ------------------------------------------------
 
 def stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.stage_rates(read_rates(spark, data_dir))
+    """The staging projection, published as a view that re-lists the table on every read."""
+    return marts.publish_staging_view(spark, jobs.STAGING_VIEW, table_path(data_dir, "exchange_rates"))
 
 
 def rates_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,3 +252,81 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_archive_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.reconcile_archive_vs_table(_daily(spark, data_dir), read_rates(spark, data_dir))
+
+
+# -- jobs and sinks (write under a fresh work folder, return what they read back)
+
+def _warehouse(spark: SparkSession, data_dir: str, label: str) -> jobs.Warehouse:
+    return jobs.Warehouse(new_work_dir(spark, label), base_tables=[table_path(data_dir, "exchange_rates")]).init(spark)
+
+
+def daily_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "daily-rates-job")
+    load_id = jobs.daily_rates_job(spark, _daily(spark, data_dir), wh)
+    return jobs.inserted_rows(spark, wh, load_id)
+
+
+def backfill_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "backfill-rates-job")
+    load_id = jobs.backfill_rates_job(spark, _range(spark, data_dir), _requests(spark, data_dir), wh)
+    return jobs.inserted_rows(spark, wh, load_id)
+
+
+def append_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain append, run in quarantine mode because the archive holds rejected rates."""
+    wh = _warehouse(spark, data_dir, "append-rates")
+    jobs.append_rates_job(spark, _daily(spark, data_dir), wh, quarantine=True)
+    return wh.rates(spark)
+
+
+def append_new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "append-new-rates")
+    incoming = loading.dedupe_incoming(_accepted_range(spark, data_dir))
+    new_rows = loading.anti_join_existing(incoming, wh.rates(spark))
+    append_load(new_rows, wh.append_root, new_load_id("backfill"))
+    return wh.rates(spark)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "refresh-marts")
+    return jobs.refresh_marts(spark, wh)
+
+
+def rebuild_rates_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{new_work_dir(spark, 'rebuild')}/exchange_rates"
+    return jobs.rebuild_rates_from_archive(
+        spark, _daily(spark, data_dir), _range(spark, data_dir), _requests(spark, data_dir), out
+    )
+
+
+def layout_partition_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{new_work_dir(spark, 'layout')}/exchange_rates"
+    tables.layout_partition_cluster(read_rates(spark, data_dir), out)
+    return tables.read_layout(spark, out)
+
+
+def archive_raw_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "archive-daily")
+    archive.archive_raw_daily(_daily(spark, data_dir), f"{root}/raw", f"{root}/_staging")
+    return archive.read_daily_archive(spark, f"{root}/raw")
+
+
+def archive_raw_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "archive-range")
+    archive.archive_raw_range(_range(spark, data_dir), f"{root}/raw", f"{root}/_staging")
+    return archive.read_range_archive(spark, f"{root}/raw")
+
+
+# -- manual CSV uploads -------------------------------------------------------------
+
+def csv_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the uploads and append the accepted lines to a work copy of the fact table."""
+    lines = read_table(spark, data_dir, "upload_lines")
+    wh = _warehouse(spark, data_dir, "csv-load")
+    load_id = new_load_id("csv")
+    append_load(csv_upload.csv_rates_load(lines), wh.append_root, load_id)
+    return csv_upload.csv_rates_load(lines)
+
+
+def csv_upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_upload.csv_upload_rejects(read_table(spark, data_dir, "upload_lines"))
