@@ -88,9 +88,23 @@ class Warehouse:
         append_load(spark.createDataFrame([], RATES), self.append_root, "init")
         return self
 
-    def rates(self, spark: SparkSession) -> DataFrame:
-        """The fact table as it is now (listed afresh)."""
-        return scan_rates_table(spark, *self.table_paths)
+    def rates(self, spark: SparkSession, exclude_load: str | None = None) -> DataFrame:
+        """The fact table as it is now (listed afresh), optionally without one load.
+
+        Leaving out a load lets a replayed stream batch recompute exactly what
+        its first attempt wrote.
+        """
+        base = scan_rates_table(spark, *self.base_tables) if self.base_tables else None
+        appended = spark.read.schema(RATES).parquet(self.append_root)
+        if exclude_load is not None:
+            appended = appended.where(F.col("load_id") != exclude_load)
+        appended = appended.select(*RATE_COLUMNS)
+        return appended if base is None else base.unionByName(appended)
+
+    def loads(self, spark: SparkSession, prefix: str) -> DataFrame:
+        """Rows of all loads whose id starts with ``prefix``."""
+        appended = spark.read.schema(RATES).parquet(self.append_root)
+        return appended.where(F.col("load_id").startswith(prefix)).select(*RATE_COLUMNS)
 
 
 def _quarantine_or_fail(rejected: DataFrame, path: str, quarantine: bool, what: str) -> None:

@@ -18,6 +18,7 @@ from fxrates.sinks import archive, tables
 from fxrates.sinks.tables import append_load, new_load_id
 from fxrates.sources import csv_upload
 from fxrates.sources.tables import read_rates, read_table, table_path
+from fxrates.streaming import loads, monitors
 
 
 # -- marts and dashboard tiles ------------------------------------------------
@@ -330,3 +331,49 @@ def csv_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_upload.csv_upload_rejects(read_table(spark, data_dir, "upload_lines"))
+
+
+# -- streams (each run starts a fresh checkpoint and processes what is available) --
+
+def _daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.daily_response_stream(spark, data_dir, "daily_responses.parquet")
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "incremental-ingest")
+    return loads.incremental_ingest(spark, _daily_stream(spark, data_dir), wh, f"{wh.root}/_checkpoint")
+
+
+def range_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "range-incremental-ingest")
+    stream = loads.range_response_stream(spark, data_dir, "range_responses.parquet")
+    return loads.range_incremental_ingest(spark, stream, _requests(spark, data_dir), wh, f"{wh.root}/_checkpoint")
+
+
+def stream_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-archive")
+    return loads.stream_archive_daily(
+        spark, _daily_stream(spark, data_dir), f"{root}/raw", f"{root}/_staging", f"{root}/_checkpoint"
+    )
+
+
+def stream_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-current-rates")
+    return loads.stream_current_rates(spark, _daily_stream(spark, data_dir), f"{root}/current", f"{root}/_checkpoint")
+
+
+def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-fetch-health")
+    return monitors.stream_fetch_health(spark, _daily_stream(spark, data_dir), f"{root}/health", f"{root}/_checkpoint")
+
+
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-quarantine")
+    return monitors.stream_quarantine_counts(
+        spark, _daily_stream(spark, data_dir), f"{root}/quarantine", f"{root}/counts", f"{root}/_checkpoint"
+    )
+
+
+def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-late-alerts")
+    return monitors.stream_late_alerts(spark, _daily_stream(spark, data_dir), f"{root}/alerts", f"{root}/_checkpoint")
