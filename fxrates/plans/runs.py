@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxrates.operators import loading, marts, monitoring, payloads, quality, requests, series
+from fxrates.operators import (
+    clusters,
+    graph,
+    loading,
+    marts,
+    monitoring,
+    payloads,
+    quality,
+    requests,
+    series,
+    sketches,
+)
 from fxrates.plans import jobs
 from fxrates.session import new_work_dir
 from fxrates.sinks import archive, tables
@@ -377,3 +388,41 @@ def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-late-alerts")
     return monitors.stream_late_alerts(spark, _daily_stream(spark, data_dir), f"{root}/alerts", f"{root}/_checkpoint")
+
+
+# -- graph analytics, sketches and clustering --------------------------------------
+
+def currency_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.currency_components(read_rates(spark, data_dir))
+
+
+def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.conversion_paths(read_rates(spark, data_dir))
+
+
+def arbitrage_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.arbitrage_days(read_rates(spark, data_dir))
+
+
+def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.cross_rates(read_rates(spark, data_dir))
+
+
+def triangular_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.triangular_arbitrage(read_rates(spark, data_dir))
+
+
+def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_series(read_rates(spark, data_dir))
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_return_quantiles(read_rates(spark, data_dir))
+
+
+def approx_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_targets(read_rates(spark, data_dir))
+
+
+def currency_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.currency_behaviour_clusters(read_rates(spark, data_dir))
