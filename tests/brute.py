@@ -144,3 +144,35 @@ def request_checks(rows, as_of=dt.date(2025, 12, 31)):
             reason = None
         out[r["request_id"]] = (start, end, reason)
     return out
+
+
+# -- loads ----------------------------------------------------------------------
+
+def accepted_range(range_rows, request_rows):
+    """(date, base, target, rate, start_date, fetched_at) of accepted range rows."""
+    ok = {rid for rid, (_, _, reason) in request_checks(request_rows).items() if reason is None}
+    out = []
+    for f in flatten_range_rows([r for r in range_rows if r["request_id"] in ok]):
+        request_id, chunk, date, base, target, rate, start_date, fetched_at, reason = f
+        if rate is not None:
+            out.append((date, base, target, rate, start_date, fetched_at))
+    return out
+
+
+def accepted_daily(daily_rows):
+    """(date, base, target, rate, fetched_at) of accepted daily rows."""
+    return [(d, b, t, r, f) for d, b, t, r, f, reason in flatten_daily_rows(daily_rows) if reason is None]
+
+
+def keep_min(rows, key, pref):
+    best = {}
+    for row in rows:
+        k = key(row)
+        if k not in best or pref(row) < pref(best[k]):
+            best[k] = row
+    return list(best.values())
+
+
+def dedupe_range(range_rows, request_rows):
+    rows = accepted_range(range_rows, request_rows)
+    return [r[:4] for r in keep_min(rows, lambda r: (r[0], r[2]), lambda r: (r[4], r[3], r[1]))]
