@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxrates.functions.dates import hours_since_day_start
 from fxrates.operators.loading import daily_incoming
 from fxrates.operators.payloads import (
+    valid_rows,
     with_daily_reason,
     parse_payload,
     validate_payload,
@@ -82,7 +83,7 @@ def reconcile_archive_vs_table(daily_responses: DataFrame, rates: DataFrame) ->
     a single aggregation decides each key without a join.
     """
     key = ["date", "base_currency", "target_currency"]
-    valid_ds = with_daily_reason(daily_responses).where(F.col("reason").isNull())
+    valid_ds = valid_rows(with_daily_reason(daily_responses), ["ds"])
     bounds = valid_ds.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi")).first()
     archive = daily_incoming(daily_responses)
     if bounds["lo"] is None:

@@ -37,16 +37,43 @@ DAILY_ID = ["ds", "requested_base", "fetched_at"]
 RANGE_ID = ["request_id", "chunk", "fetched_at"]
 
 
+def select_where(df: DataFrame, cond: F.Column, cols) -> DataFrame:
+    """``cols`` of the rows where ``cond`` holds, tested after decoded columns exist.
+
+    A plain ``where`` on a decoded column is pushed below the projection that
+    decodes the body, and the decoding is inlined into the predicate, where
+    the duplicate-key rule would re-parse the body once per entry.  Pushdown
+    does not cross a generator, so rows are kept with ``inline`` instead.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
+
+
+def valid_rows(df: DataFrame, cols) -> DataFrame:
+    return select_where(df, F.col("reason").isNull(), cols)
+
+
+def invalid_rows(df: DataFrame, cols) -> DataFrame:
+    return select_where(df, F.col("reason").isNotNull(), cols)
+
+
 def _http_ok() -> F.Column:
     return F.col("status").between(200, 299)
 
 
 def _decode_top(df: DataFrame) -> DataFrame:
-    """Add the body's top-level entries and the raw ``rates``/``base`` leaves."""
+    """Add the body's top-level entries and the raw ``rates``/``base`` leaves.
+
+    Decoded entry lists are kept as columns: the duplicate-key rule looks at
+    every entry of a list from inside a lambda, and a column reference there
+    costs nothing, whereas an inline ``from_json`` would re-parse the text
+    once per entry.
+    """
     return (
         df.withColumn("_top", object_entries("body"))
         .withColumn("_rates_text", last_value("_top", "rates"))
         .withColumn("_base_text", last_value("_top", "base"))
+        .withColumn("_rates_all", F.map_entries(F.from_json(F.col("_rates_text"), "map<string,string>")))
+        .withColumn("_rates_entries", keep_last("_rates_all"))
     )
 
 
@@ -61,25 +88,38 @@ def _common_reason(rates_ok: F.Column) -> F.Column:
 
 
 def with_daily_reason(responses: DataFrame) -> DataFrame:
+    """Responses with ``reason`` and the decoded ``_rates_entries`` (last key wins)."""
     df = _decode_top(responses)
     return df.withColumn("reason", _common_reason(is_object_text("_rates_text")))
 
 
+def _days_parsed() -> F.Column:
+    """Each day of a range payload with its own decoded currency entries."""
+    return F.transform(
+        F.col("_rates_entries"),
+        lambda d: F.struct(
+            d["key"].alias("key"),
+            d["value"].alias("value"),
+            F.map_entries(F.from_json(d["value"], "map<string,string>")).alias("entries"),
+        ),
+    )
+
+
 def _range_days_ok() -> F.Column:
     """Every day of a range payload is an object keyed by a real yyyy-MM-dd date."""
-    days = keep_last(F.map_entries(F.from_json(F.col("_rates_text"), "map<string,string>")))
     bad_day = F.exists(
-        days,
+        F.col("_days"),
         lambda d: d["value"].isNull()
         | ~d["value"].startswith("{")
-        | F.from_json(d["value"], "map<string,string>").isNull()
+        | d["entries"].isNull()
         | parse_iso_date(d["key"]).isNull(),
     )
     return is_object_text("_rates_text") & ~bad_day
 
 
 def with_range_reason(responses: DataFrame) -> DataFrame:
-    df = _decode_top(responses)
+    """Range responses with ``reason`` and the decoded ``_days`` (last key wins)."""
+    df = _decode_top(responses).withColumn("_days", _days_parsed())
     return df.withColumn("reason", _common_reason(_range_days_ok()))
 
 
@@ -102,11 +142,7 @@ def validate_range_payload(responses: DataFrame) -> DataFrame:
     return with_range_reason(responses).select("request_id", "chunk", "fetched_at", "status", "reason")
 
 
-def _entries_of(text_col: str) -> F.Column:
-    return keep_last(F.map_entries(F.from_json(F.col(text_col), "map<string,string>")))
-
-
-def _typed_map(entries: F.Column) -> F.Column:
+def _typed_map(entries) -> F.Column:
     """Deduplicated ``key -> raw text`` entries as a ``map<string,double>``."""
     return F.map_from_entries(
         F.transform(entries, lambda e: F.struct(e["key"].alias("key"), leaf_to_double(e["value"]).alias("value")))
@@ -115,25 +151,21 @@ def _typed_map(entries: F.Column) -> F.Column:
 
 def parse_payload(responses: DataFrame) -> DataFrame:
     """Valid daily responses decoded to ``base`` and a ``code -> rate`` map."""
-    valid = with_daily_reason(responses).where(F.col("reason").isNull())
+    valid = valid_rows(with_daily_reason(responses), [*DAILY_ID, "_base_text", "_rates_entries"])
     return valid.select(
         *DAILY_ID,
         F.col("_base_text").alias("base"),
-        _typed_map(_entries_of("_rates_text")).alias("rates"),
+        _typed_map(F.col("_rates_entries")).alias("rates"),
     )
 
 
 def parse_range_payload(responses: DataFrame) -> DataFrame:
     """Valid range responses decoded to ``base`` and ``date -> code -> rate`` maps."""
-    valid = with_range_reason(responses).where(F.col("reason").isNull())
-    days = _entries_of("_rates_text")
+    valid = valid_rows(with_range_reason(responses), [*RANGE_ID, "_base_text", "_days"])
     nested = F.map_from_entries(
         F.transform(
-            days,
-            lambda d: F.struct(
-                d["key"].alias("key"),
-                _typed_map(keep_last(F.map_entries(F.from_json(d["value"], "map<string,string>")))).alias("value"),
-            ),
+            F.col("_days"),
+            lambda d: F.struct(d["key"].alias("key"), _typed_map(keep_last(d["entries"])).alias("value")),
         )
     )
     return valid.select(*RANGE_ID, F.col("_base_text").alias("base"), nested.alias("rates"))
@@ -145,12 +177,12 @@ def flatten_daily_raw(responses: DataFrame) -> DataFrame:
     ``date`` is the run date ``ds``, never the date written in the body.
     ``_raw`` holds the rate's decoded text (null for a JSON null).
     """
-    valid = with_daily_reason(responses).where(F.col("reason").isNull())
+    valid = valid_rows(with_daily_reason(responses), ["ds", "_base_text", "fetched_at", "_rates_entries"])
     return valid.select(
         F.col("ds").alias("date"),
         F.col("_base_text").alias("base_currency"),
         F.col("fetched_at"),
-        F.explode(_entries_of("_rates_text")).alias("_e"),
+        F.explode("_rates_entries").alias("_e"),
     ).select(
         "date",
         "base_currency",
@@ -173,23 +205,33 @@ def flatten_range_raw(responses: DataFrame) -> DataFrame:
     ``start_date`` and ``fetched_at`` of the response are carried along for
     deduplication.
     """
-    valid = with_range_reason(responses).where(F.col("reason").isNull())
+    valid = valid_rows(
+        with_range_reason(responses), ["request_id", "chunk", "start_date", "fetched_at", "_base_text", "_days"]
+    )
     per_day = valid.select(
         "request_id",
         "chunk",
         "start_date",
         "fetched_at",
         F.col("_base_text").alias("base_currency"),
-        F.explode(_entries_of("_rates_text")).alias("_d"),
+        F.explode("_days").alias("_d"),
+    ).select(
+        "request_id",
+        "chunk",
+        "start_date",
+        "fetched_at",
+        "base_currency",
+        F.col("_d.key").alias("_day"),
+        F.col("_d.entries").alias("_all"),
     )
     return per_day.select(
         "request_id",
         "chunk",
         "start_date",
         "fetched_at",
-        F.to_date(F.col("_d.key"), "yyyy-MM-dd").alias("date"),
+        F.to_date(F.col("_day"), "yyyy-MM-dd").alias("date"),
         "base_currency",
-        F.explode(keep_last(F.map_entries(F.from_json(F.col("_d.value"), "map<string,string>")))).alias("_e"),
+        F.explode(keep_last("_all")).alias("_e"),
     ).select(
         "request_id",
         "chunk",

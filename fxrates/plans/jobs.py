@@ -28,6 +28,7 @@ from fxrates.operators.payloads import (
     enforce_schema,
     flatten_daily_raw,
     flatten_range_raw,
+    invalid_rows,
     with_daily_reason,
     with_range_reason,
 )
@@ -147,7 +148,7 @@ def daily_rates_job(
     the rest in one write; then refreshes the marts and runs the checks.
     """
     checked = with_daily_reason(daily_responses)
-    bad = checked.where(F.col("reason").isNotNull()).select(*daily_responses.columns, "reason")
+    bad = invalid_rows(checked, [*daily_responses.columns, "reason"])
     _quarantine_or_fail(bad, f"{wh.quarantine}/daily_responses", quarantine, "daily response")
     archive.archive_raw_daily(daily_responses, wh.daily_archive, wh.staging)
 
@@ -200,7 +201,7 @@ def backfill_rates_job(
     responses = range_responses.join(ok, "request_id", "left_semi")
 
     checked = with_range_reason(responses)
-    bad = checked.where(F.col("reason").isNotNull()).select(*range_responses.columns, "reason")
+    bad = invalid_rows(checked, [*range_responses.columns, "reason"])
     _quarantine_or_fail(bad, f"{wh.quarantine}/range_responses", quarantine, "range response")
     archive.archive_raw_range(responses, wh.range_archive, wh.staging)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxrates.operators.monitoring import late_arrivals
-from fxrates.operators.payloads import with_daily_reason
+from fxrates.operators.payloads import invalid_rows, with_daily_reason
 from fxrates.schemas import DAILY_RESPONSES
 from fxrates.streaming.loads import run_available
 
@@ -48,9 +48,7 @@ def stream_quarantine_counts(
 ) -> DataFrame:
     """Write invalid responses to quarantine as they arrive, and keep running
     counts per (run date, reason)."""
-    checked = with_daily_reason(responses).where(F.col("reason").isNotNull()).select(
-        *DAILY_RESPONSES.names, "reason"
-    )
+    checked = invalid_rows(with_daily_reason(responses), [*DAILY_RESPONSES.names, "reason"])
     sink = (
         checked.writeStream.format("parquet")
         .option("path", quarantine_path)
