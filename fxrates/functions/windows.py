@@ -7,10 +7,14 @@ computes the same row frame with tasks of bounded size:
 
 1. Count rows per (series, date) - a partial aggregation whose output is
    bounded by the calendar, not by the data volume.
-2. A running sum over those counts gives each date group its first row
-   position; positions cut each series into buckets of about ``bucket_rows``.
-3. Each bucket also receives, as halo, the date groups that hold the last
-   ``rows - 1`` rows before it, so frames that cross a bucket edge are whole.
+2. A running sum over those counts gives each date group its row positions
+   ``[start, end)``; positions cut each series into buckets of
+   ``bucket_rows``, a group belonging to the bucket of its first row.
+3. A group is also copied, as halo, into every later bucket up to the one
+   holding position ``end + rows - 2``: those are all the buckets whose
+   first row can have this group among its ``rows - 1`` predecessors.
+   Older halo rows than needed are harmless, since the frame only reaches
+   ``rows - 1`` rows back.
 4. The frame is computed per (series, bucket) and halo rows are dropped.
 
 Only one shuffle of the full data remains (into the bucket partitions); the
@@ -52,33 +56,20 @@ def rolling_rows_mean(
 
     counts = df.groupBy(*series, first).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*series).orderBy(first).rowsBetween(Window.unboundedPreceding, 0)
-    counts = (
-        counts.withColumn("_end", F.sum("_n").over(running))
-        .withColumn("_start", F.col("_end") - F.col("_n"))
-        .withColumn("_bucket", F.floor(F.col("_start") / F.lit(bucket_rows)))
-    )
-    by_bucket = Window.partitionBy(*series).orderBy("_bucket")
-    buckets = (
-        counts.groupBy(*series, "_bucket")
-        .agg(F.min("_start").alias("_bucket_start"))
-        .select(
-            *series,
-            "_bucket",
-            F.lead("_bucket").over(by_bucket).alias("_next_bucket"),
-            F.lead("_bucket_start").over(by_bucket).alias("_next_start"),
-        )
-    )
-    own = F.struct(F.col("_bucket").alias("b"), F.lit(False).alias("halo"))
-    halo = F.struct(F.col("_next_bucket").alias("b"), F.lit(True).alias("halo"))
-    needed_by_next = F.col("_end") > F.col("_next_start") - F.lit(lookback)
+    ends = F.sum("_n").over(running)
+    own_bucket = F.floor(F.col("_start") / F.lit(bucket_rows))
+    last_bucket = F.floor((F.col("_end") + F.lit(lookback - 1)) / F.lit(bucket_rows))
     slots = (
-        counts.join(buckets, [*series, "_bucket"])
+        counts.withColumn("_end", ends)
+        .withColumn("_start", F.col("_end") - F.col("_n"))
         .select(
             *series,
             first,
-            F.explode(F.when(needed_by_next, F.array(own, halo)).otherwise(F.array(own))).alias("_slot"),
+            own_bucket.alias("_own"),
+            F.explode(F.sequence(own_bucket, F.greatest(own_bucket, last_bucket))).alias("_b"),
         )
-        .select(*series, first, F.col("_slot.b").alias("_b"), F.col("_slot.halo").alias("_halo"))
+        .withColumn("_halo", F.col("_b") != F.col("_own"))
+        .drop("_own")
     )
     frame = Window.partitionBy(*series, "_b").orderBy(*order).rowsBetween(-lookback, 0)
     return (

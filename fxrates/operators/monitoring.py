@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from fxrates.functions.dates import hours_since_day_start
 from fxrates.operators.loading import daily_incoming
 from fxrates.operators.payloads import (
-    valid_rows,
-    with_daily_reason,
+    invalid_rows,
     parse_payload,
+    valid_rows,
     validate_payload,
-    validate_range_payload,
+    with_daily_reason,
+    with_range_reason,
 )
 
 def _valid() -> F.Column:
@@ -65,14 +66,9 @@ def rerun_conflicts(daily_responses: DataFrame) -> DataFrame:
 
 def quarantine_summary(daily_responses: DataFrame, range_responses: DataFrame) -> DataFrame:
     """Invalid responses counted by path (daily or range) and reason."""
-    daily = validate_payload(daily_responses).select(F.lit("daily").alias("source"), "reason")
-    ranged = validate_range_payload(range_responses).select(F.lit("range").alias("source"), "reason")
-    return (
-        daily.unionByName(ranged)
-        .where(F.col("reason").isNotNull())
-        .groupBy("source", "reason")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    daily = invalid_rows(with_daily_reason(daily_responses), ["reason"]).select(F.lit("daily").alias("source"), "reason")
+    ranged = invalid_rows(with_range_reason(range_responses), ["reason"]).select(F.lit("range").alias("source"), "reason")
+    return daily.unionByName(ranged).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def reconcile_archive_vs_table(daily_responses: DataFrame, rates: DataFrame) -> DataFrame:

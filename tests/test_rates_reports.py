@@ -50,3 +50,15 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, name, sql, order_key):
     df = getattr(runs, name)(spark, data_dir)
     assert_matches_sql(df, data_dir, sql, order_key=order_key, context=name)
+
+
+@pytest.mark.parametrize("series,sql", [
+    (marts.TARGET_SERIES, marts.RATES_MOVING_AVG_SQL),
+    (marts.PAIR_SERIES, marts.RATES_MOVING_AVG_BY_SERIES_SQL),
+])
+def test_moving_avg_with_small_buckets(spark, data_dir, series, sql):
+    """Buckets of a few rows force many bucket edges; halos must keep every frame whole."""
+    from fxrates.sources.tables import read_rates
+
+    df = marts.rates_moving_avg(read_rates(spark, data_dir), series=series, bucket_rows=9)
+    assert_matches_sql(df, data_dir, sql, context="small buckets")
