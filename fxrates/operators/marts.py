@@ -172,7 +172,7 @@ def rate_candles(rates: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB dialect, over a view named exchange_rates) ---------
+# -- expected-result SQL (DuckDB dialect, over a view named exchange_rates) ---
 # Each constant states what the function of the same name returns; tests run
 # it on the same tables and compare.
 

@@ -141,7 +141,7 @@ def backfill_gap_ranges(rates: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB dialect, over a view named exchange_rates) ---------
+# -- expected-result SQL (DuckDB dialect, over a view named exchange_rates) ---
 
 DATA_QUALITY_CHECKS_SQL = """
 SELECT 'null_required' AS check_name,

@@ -271,7 +271,7 @@ def missing_weekdays(rates: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB dialect, over a view named exchange_rates) ---------
+# -- expected-result SQL (DuckDB dialect, over a view named exchange_rates) ---
 
 DAILY_RETURNS_SQL = """
 WITH d AS (

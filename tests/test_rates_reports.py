@@ -1,4 +1,4 @@
-"""Reports over the fact table against their reference SQL, on two data sets."""
+"""Reports over the fact table against their expected-result SQL, on two data sets."""
 
 import pytest
 
