@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +38,10 @@ from fxrates.schemas import RATE_COLUMNS, RATES
 from fxrates.sinks import archive
 from fxrates.sinks.tables import (
     append_load,
-    fail_on_rejects,
     new_load_id,
     overwrite_table,
+    quarantine_or_fail,
     read_load,
-    write_quarantine,
     write_rates_table,
 )
 from fxrates.sources.tables import scan_rates_table
@@ -108,13 +108,6 @@ class Warehouse:
         return appended.where(F.col("load_id").startswith(prefix)).select(*RATE_COLUMNS)
 
 
-def _quarantine_or_fail(rejected: DataFrame, path: str, quarantine: bool, what: str) -> None:
-    if quarantine:
-        write_quarantine(rejected, path)
-    else:
-        fail_on_rejects(rejected, what)
-
-
 def refresh_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Publish the staging view, then rebuild both marts from it in full.
 
@@ -149,16 +142,22 @@ def daily_rates_job(
     """
     checked = with_daily_reason(daily_responses)
     bad = invalid_rows(checked, [*daily_responses.columns, "reason"])
-    _quarantine_or_fail(bad, f"{wh.quarantine}/daily_responses", quarantine, "daily response")
+    quarantine_or_fail(bad, f"{wh.quarantine}/daily_responses", quarantine, "daily response")
     archive.archive_raw_daily(daily_responses, wh.daily_archive, wh.staging)
 
-    typed = enforce_schema(flatten_daily_raw(daily_responses))
-    _quarantine_or_fail(typed.where(F.col("reason").isNotNull()), f"{wh.quarantine}/daily_rates", quarantine, "daily rate")
-    accepted = typed.where(F.col("reason").isNull()).select(*RATE_COLUMNS)
-    incoming = keep_one_per_key(accepted, key, ("rate", "base_currency")).select(*RATE_COLUMNS)
-    new_rows = anti_join_existing(incoming, wh.rates(spark), key)
-    load_id = new_load_id("daily")
-    append_load(new_rows, wh.append_root, load_id)
+    # The typed rows feed four steps; decode the bodies once for all of them.
+    typed = enforce_schema(flatten_daily_raw(daily_responses)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine_or_fail(
+            typed.where(F.col("reason").isNotNull()), f"{wh.quarantine}/daily_rates", quarantine, "daily rate"
+        )
+        accepted = typed.where(F.col("reason").isNull()).select(*RATE_COLUMNS)
+        incoming = keep_one_per_key(accepted, key, ("rate", "base_currency")).select(*RATE_COLUMNS)
+        new_rows = anti_join_existing(incoming, wh.rates(spark), key)
+        load_id = new_load_id("daily")
+        append_load(new_rows, wh.append_root, load_id)
+    finally:
+        typed.unpersist()
 
     refresh_marts(spark, wh)
     run_quality_checks(spark, wh)
@@ -171,7 +170,7 @@ def append_rates_job(
     """Plain daily append with no duplicate check; fails on any rejected row
     unless ``quarantine`` is on, in which case rejects are written aside."""
     typed = enforce_schema(flatten_daily_raw(daily_responses))
-    _quarantine_or_fail(typed.where(F.col("reason").isNotNull()), f"{wh.quarantine}/daily_rates", quarantine, "daily rate")
+    quarantine_or_fail(typed.where(F.col("reason").isNotNull()), f"{wh.quarantine}/daily_rates", quarantine, "daily rate")
     load_id = new_load_id("append")
     append_load(typed.where(F.col("reason").isNull()), wh.append_root, load_id)
     return load_id
@@ -193,7 +192,7 @@ def backfill_rates_job(
     is observed during the write itself.
     """
     checked_requests = validate_date_range(requests, as_of)
-    _quarantine_or_fail(
+    quarantine_or_fail(
         checked_requests.where(F.col("reason").isNotNull()), f"{wh.quarantine}/backfill_requests", quarantine,
         "backfill request",
     )
@@ -202,22 +201,26 @@ def backfill_rates_job(
 
     checked = with_range_reason(responses)
     bad = invalid_rows(checked, [*range_responses.columns, "reason"])
-    _quarantine_or_fail(bad, f"{wh.quarantine}/range_responses", quarantine, "range response")
+    quarantine_or_fail(bad, f"{wh.quarantine}/range_responses", quarantine, "range response")
     archive.archive_raw_range(responses, wh.range_archive, wh.staging)
 
-    raw = flatten_range_raw(responses)
-    rejected = enforce_schema(raw).where(F.col("reason").isNotNull())
-    _quarantine_or_fail(rejected, f"{wh.quarantine}/range_rates", quarantine, "range rate")
-    accepted = raw.where(F.col("rate").isNotNull()).drop("_raw")
-
-    stored = wh.rates(spark)
-    rows_built = accepted.count()
-    existing_keys = distinct_existing_keys(stored, distinct_batch_dates(accepted), key).count()
-    new_rows = anti_join_existing(dedupe_incoming(accepted, key=key), stored, key)
-    load_id = new_load_id("backfill")
-    observed = Observation("backfill")
-    append_load(new_rows.observe(observed, F.count(F.lit(1)).alias("rows_inserted")), wh.append_root, load_id)
-    inserted = observed.get.get("rows_inserted", 0)
+    # The flattened rows feed five steps; decode the bodies once for all of them.
+    raw = flatten_range_raw(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = enforce_schema(raw).where(F.col("reason").isNotNull())
+        quarantine_or_fail(rejected, f"{wh.quarantine}/range_rates", quarantine, "range rate")
+        accepted = raw.where(F.col("rate").isNotNull()).drop("_raw")
+
+        stored = wh.rates(spark)
+        rows_built = accepted.count()
+        existing_keys = distinct_existing_keys(stored, distinct_batch_dates(accepted), key).count()
+        new_rows = anti_join_existing(dedupe_incoming(accepted, key=key), stored, key)
+        load_id = new_load_id("backfill")
+        observed = Observation("backfill")
+        append_load(new_rows.observe(observed, F.count(F.lit(1)).alias("rows_inserted")), wh.append_root, load_id)
+        inserted = observed.get.get("rows_inserted", 0)
+    finally:
+        raw.unpersist()
     report = spark.createDataFrame(
         [(load_id, rows_built, existing_keys, inserted)],
         "load_id string, rows_built bigint, existing_keys bigint, rows_inserted bigint",

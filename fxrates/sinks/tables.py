@@ -55,6 +55,14 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("append").parquet(path)
 
 
+def quarantine_or_fail(rejected: DataFrame, path: str, quarantine: bool, what: str) -> None:
+    """Write rejected rows aside (quarantine mode) or fail on the first one."""
+    if quarantine:
+        write_quarantine(rejected, path)
+    else:
+        fail_on_rejects(rejected, what)
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a table's whole contents (the marts are rebuilt in full)."""
     df.write.mode("overwrite").parquet(path)
