@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxrates.functions.dates import is_weekday, weekdays_through
+from fxrates.functions.dates import is_weekday, month_start, weekdays_through
 
 KEY = ["date", "base_currency", "target_currency"]
 SERIES = ["base_currency", "target_currency"]
@@ -141,6 +141,72 @@ def backfill_gap_ranges(rates: DataFrame) -> DataFrame:
     )
 
 
+def inverse_quote_mismatch(rates: DataFrame, threshold: float = 0.005) -> DataFrame:
+    """Same-day quotes in both directions whose product strays from 1.
+
+    For codes a < b quoted both as (a, b) and (b, a) on a date, with daily
+    rates (lowest positive rate per series and date), ``deviation`` is
+    ``rate * inverse_rate - 1``; rows with ``|deviation| > threshold`` are kept.
+    """
+    daily = (
+        rates.where(F.col("rate") > 0)
+        .groupBy("date", *SERIES)
+        .agg(F.min("rate").alias("rate"))
+    )
+    forward = daily.where(F.col("base_currency") < F.col("target_currency"))
+    backward = daily.select(
+        "date",
+        F.col("target_currency").alias("base_currency"),
+        F.col("base_currency").alias("target_currency"),
+        F.col("rate").alias("inverse_rate"),
+    )
+    return (
+        forward.join(backward, ["date", *SERIES])
+        .withColumn("deviation", F.col("rate") * F.col("inverse_rate") - 1)
+        .where(F.abs("deviation") > threshold)
+        .select("date", *SERIES, "rate", "inverse_rate", "deviation")
+    )
+
+
+def base_coverage_by_month(rates: DataFrame) -> DataFrame:
+    """Per base and month of its history, the share of weekdays with any quote.
+
+    The months run from the base's first to its last date; the first and last
+    months count only weekdays inside that span.  ``n_weekdays`` is closed-form,
+    ``quoted_days`` counts distinct weekdays with a row for the base.
+    """
+    base_days = rates.select("base_currency", "date").distinct()
+    months = (
+        base_days.groupBy("base_currency")
+        .agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+        .select(
+            "base_currency",
+            "_first",
+            "_last",
+            F.explode(F.sequence(month_start("_first"), month_start("_last"), F.expr("INTERVAL 1 MONTH"))).alias("period"),
+        )
+    )
+    lo = F.greatest(F.col("period"), F.col("_first"))
+    hi = F.least(F.last_day("period"), F.col("_last"))
+    expected = months.select(
+        "base_currency",
+        "period",
+        (weekdays_through(hi) - weekdays_through(F.date_sub(lo, 1))).alias("n_weekdays"),
+    )
+    quoted = (
+        base_days.where(is_weekday("date"))
+        .groupBy("base_currency", month_start("date").alias("period"))
+        .agg(F.count(F.lit(1)).alias("quoted_days"))
+    )
+    return expected.join(quoted, ["base_currency", "period"], "left").select(
+        "base_currency",
+        "period",
+        F.col("n_weekdays").cast("long").alias("n_weekdays"),
+        F.coalesce("quoted_days", F.lit(0)).cast("long").alias("quoted_days"),
+        F.when(F.col("n_weekdays") > 0, F.coalesce("quoted_days", F.lit(0)) / F.col("n_weekdays")).alias("coverage"),
+    )
+
+
 # -- expected-result SQL (DuckDB dialect, over a view named exchange_rates) ---
 
 DATA_QUALITY_CHECKS_SQL = """
@@ -201,3 +267,34 @@ j AS (SELECT *, sum(brk) OVER (PARTITION BY base_currency ORDER BY date) AS isla
 SELECT base_currency, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS n_weekdays
 FROM j GROUP BY base_currency, island
 """
+
+INVERSE_QUOTE_MISMATCH_SQL = """
+WITH d AS (
+  SELECT date, base_currency, target_currency, min(rate) AS rate
+  FROM exchange_rates WHERE rate > 0 GROUP BY date, base_currency, target_currency)
+SELECT f.date, f.base_currency, f.target_currency, f.rate, b.rate AS inverse_rate, f.rate * b.rate - 1 AS deviation
+FROM d f JOIN d b ON b.date = f.date AND b.base_currency = f.target_currency AND b.target_currency = f.base_currency
+WHERE f.base_currency < f.target_currency AND abs(f.rate * b.rate - 1) > 0.005
+"""
+
+BASE_COVERAGE_BY_MONTH_SQL = """
+WITH bd AS (SELECT DISTINCT base_currency, date FROM exchange_rates),
+s AS (SELECT base_currency, min(date) AS f, max(date) AS l FROM bd GROUP BY base_currency),
+days AS (SELECT base_currency, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP),
+                                                        INTERVAL 1 DAY)) AS DATE) AS day
+         FROM s),
+wd AS (SELECT base_currency, CAST(date_trunc('month', day) AS DATE) AS period, day FROM days WHERE isodow(day) <= 5),
+expected AS (SELECT base_currency, period, count(*) AS n_weekdays FROM wd GROUP BY ALL),
+months AS (SELECT s.base_currency,
+                  CAST(unnest(generate_series(CAST(date_trunc('month', f) AS TIMESTAMP),
+                                              CAST(date_trunc('month', l) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE)
+                    AS period
+           FROM s),
+quoted AS (SELECT base_currency, CAST(date_trunc('month', date) AS DATE) AS period, count(*) AS quoted_days
+           FROM bd WHERE isodow(date) <= 5 GROUP BY ALL)
+SELECT m.base_currency, m.period, coalesce(e.n_weekdays, 0) AS n_weekdays, coalesce(q.quoted_days, 0) AS quoted_days,
+       CASE WHEN coalesce(e.n_weekdays, 0) > 0 THEN coalesce(q.quoted_days, 0) / e.n_weekdays END AS coverage
+FROM months m
+LEFT JOIN expected e ON e.base_currency = m.base_currency AND e.period = m.period
+LEFT JOIN quoted q ON q.base_currency = m.base_currency AND q.period = m.period
+"""

@@ -151,6 +151,14 @@ def backfill_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.backfill_gap_ranges(read_rates(spark, data_dir))
 
 
+def inverse_quote_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.inverse_quote_mismatch(read_rates(spark, data_dir))
+
+
+def base_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.base_coverage_by_month(read_rates(spark, data_dir))
+
+
 # -- payloads -------------------------------------------------------------------
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:

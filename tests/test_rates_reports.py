@@ -43,6 +43,8 @@ CASES = [
     ("weekend_relabels", quality.WEEKEND_RELABELS_SQL, None),
     ("base_mix_report", quality.BASE_MIX_REPORT_SQL, None),
     ("backfill_gap_ranges", quality.BACKFILL_GAP_RANGES_SQL, None),
+    ("inverse_quote_mismatch", quality.INVERSE_QUOTE_MISMATCH_SQL, None),
+    ("base_coverage_by_month", quality.BASE_COVERAGE_BY_MONTH_SQL, None),
 ]
 
 
