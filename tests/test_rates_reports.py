@@ -64,3 +64,21 @@ def test_moving_avg_with_small_buckets(spark, data_dir, series, sql):
 
     df = marts.rates_moving_avg(read_rates(spark, data_dir), series=series, bucket_rows=9)
     assert_matches_sql(df, data_dir, sql, context="small buckets")
+
+
+def test_inverse_quote_mismatch_on_built_rows(spark):
+    """Rows made up for this test: a consistent pair, a unit error, duplicates and a non-positive quote."""
+    import datetime as dt
+
+    d1, d2 = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
+    rows = [
+        (d1, "EUR", "USD", 1.25), (d1, "USD", "EUR", 0.8),        # consistent: 1.25 * 0.8 = 1
+        (d1, "EUR", "JPY", 160.0), (d1, "JPY", "EUR", 6.25),      # unit error: 160 * 6.25 - 1 = 999
+        (d1, "EUR", "JPY", 170.0),                                 # a second quote; the lowest (160) counts
+        (d2, "AAA1", "BBB2", 2.0), (d2, "BBB2", "AAA1", 0.502),   # 0.4% off: within tolerance
+        (d2, "AAA1", "CCC3", 2.0), (d2, "CCC3", "AAA1", -0.5),    # non-positive quote is ignored
+        (d2, "usd", "EUR", 1.0), (d2, "EUR", "USD", 2.0),          # codes compare exactly: no pair
+    ]
+    df = spark.createDataFrame(rows, "date date, base_currency string, target_currency string, rate double")
+    got = [tuple(r) for r in quality.inverse_quote_mismatch(df).collect()]
+    assert got == [(d1, "EUR", "JPY", 160.0, 6.25, 999.0)]
