@@ -434,3 +434,22 @@ def approx_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.currency_behaviour_clusters(read_rates(spark, data_dir))
+
+
+# -- table access and publication ---------------------------------------------------
+
+def scan_rates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table's four columns read with the declared schema."""
+    return read_rates(spark, data_dir)
+
+
+def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging projection published as a named view that re-lists the table on every read."""
+    return marts.publish_staging_view(spark, jobs.STAGING_VIEW, table_path(data_dir, "exchange_rates"))
+
+
+def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency summary mart written as a table (replacing it whole) and read back in display order."""
+    out = f"{new_work_dir(spark, 'summary-mart')}/exchange_rates_by_currency"
+    tables.overwrite_table(marts.rates_by_currency(read_rates(spark, data_dir)), out)
+    return marts.sort_by_avg_rate_desc(spark.read.parquet(out).select(*marts.SUMMARY_COLUMNS))

@@ -16,6 +16,9 @@ def _avg_desc(r):
 
 CASES = [
     ("stage_rates", marts.STAGE_RATES_SQL, None),
+    ("scan_rates_table", marts.STAGE_RATES_SQL, None),
+    ("materialize_view", marts.STAGE_RATES_SQL, None),
+    ("materialize_table", marts.RATES_BY_CURRENCY_SQL, _avg_desc),
     ("rates_moving_avg", marts.RATES_MOVING_AVG_SQL, None),
     ("rates_moving_avg_by_series", marts.RATES_MOVING_AVG_BY_SERIES_SQL, None),
     ("sort_by_date_desc", marts.SORT_BY_DATE_DESC_SQL, _date_desc),
