@@ -64,9 +64,8 @@ def dedupe_incoming(
     key: Sequence[str] = LOAD_KEY,
 ) -> DataFrame:
     """Reduce a batch to one row per load key by ``prefer`` order; fact columns out."""
-    return keep_one_per_key(rows.select(*RATE_COLUMNS, *[c for c in prefer if c not in RATE_COLUMNS]), key, prefer).select(
-        *RATE_COLUMNS
-    )
+    extra = [c for c in prefer if c not in RATE_COLUMNS]
+    return keep_one_per_key(rows.select(*RATE_COLUMNS, *extra), key, prefer).select(*RATE_COLUMNS)
 
 
 def distinct_batch_dates(rows: DataFrame) -> DataFrame:

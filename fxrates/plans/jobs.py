@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fxrates.operators import marts, quality
 from fxrates.operators.loading import (
     LOAD_KEY,
+    accepted_daily_rows,
+    accepted_range_rows,
     anti_join_existing,
     dedupe_incoming,
     distinct_batch_dates,
@@ -244,8 +246,6 @@ def rebuild_rates_from_archive(
     per load key is kept: earliest payload date (run date, or the chunk's
     start date), then lowest rate, then lowest base.
     """
-    from fxrates.operators.loading import accepted_daily_rows, accepted_range_rows
-
     daily = accepted_daily_rows(daily_responses).select(*RATE_COLUMNS, F.col("date").alias("payload_date"))
     ranged = accepted_range_rows(range_responses, requests, as_of).select(
         *RATE_COLUMNS, F.col("start_date").alias("payload_date")

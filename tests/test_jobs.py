@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fxrates.operators import marts
 from fxrates.plans import jobs, runs
-from fxrates.schemas import RATE_COLUMNS
 from fxrates.sinks import archive, tables
 from fxrates.sources.tables import read_table, table_path
 from tests import brute
