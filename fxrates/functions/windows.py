@@ -39,12 +39,14 @@ def rolling_rows_mean(
     rows: int,
     out: str,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add ``out``: mean of ``value`` over the current row and up to ``rows - 1`` earlier rows.
 
     Rows of one ``series`` are ordered by ``order``; ``order[0]`` is the
     coarse ordering column (the date) and the rest break ties.  The frame counts
-    rows, not days.  Series key columns must not be null.
+    rows, not days.  Series key columns must not be null.  With ``bucket_col``
+    the bucket each row was computed in is kept under that name.
     """
     if rows < 1:
         raise ValueError("rows must be >= 1")
@@ -72,9 +74,10 @@ def rolling_rows_mean(
         .drop("_own")
     )
     frame = Window.partitionBy(*series, "_b").orderBy(*order).rowsBetween(-lookback, 0)
+    kept = [*df.columns, out] + ([F.col("_b").alias(bucket_col)] if bucket_col else [])
     return (
         df.join(slots, [*series, first])
         .withColumn(out, F.avg(value).over(frame))
         .where(~F.col("_halo"))
-        .drop("_b", "_halo")
+        .select(*kept)
     )
