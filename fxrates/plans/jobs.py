@@ -110,6 +110,18 @@ class Warehouse:
         return appended.where(F.col("load_id").startswith(prefix)).select(*RATE_COLUMNS)
 
 
+def check_daily_responses(daily_responses: DataFrame, quarantine_path: str | None = None) -> None:
+    """Fail on the first invalid daily response, or (with a path) write invalid ones there with their reason."""
+    bad = invalid_rows(with_daily_reason(daily_responses), [*daily_responses.columns, "reason"])
+    quarantine_or_fail(bad, quarantine_path or "", quarantine_path is not None, "daily response")
+
+
+def check_range_responses(range_responses: DataFrame, quarantine_path: str | None = None) -> None:
+    """Fail on the first invalid range response, or (with a path) write invalid ones there with their reason."""
+    bad = invalid_rows(with_range_reason(range_responses), [*range_responses.columns, "reason"])
+    quarantine_or_fail(bad, quarantine_path or "", quarantine_path is not None, "range response")
+
+
 def refresh_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Publish the staging view, then rebuild both marts from it in full.
 
@@ -142,9 +154,7 @@ def daily_rates_job(
     load key (lowest rate, then base), drops keys already stored and appends
     the rest in one write; then refreshes the marts and runs the checks.
     """
-    checked = with_daily_reason(daily_responses)
-    bad = invalid_rows(checked, [*daily_responses.columns, "reason"])
-    quarantine_or_fail(bad, f"{wh.quarantine}/daily_responses", quarantine, "daily response")
+    check_daily_responses(daily_responses, f"{wh.quarantine}/daily_responses" if quarantine else None)
     archive.archive_raw_daily(daily_responses, wh.daily_archive, wh.staging)
 
     # The typed rows feed four steps; decode the bodies once for all of them.
@@ -201,9 +211,7 @@ def backfill_rates_job(
     ok = checked_requests.where(F.col("reason").isNull()).select("request_id")
     responses = range_responses.join(ok, "request_id", "left_semi")
 
-    checked = with_range_reason(responses)
-    bad = invalid_rows(checked, [*range_responses.columns, "reason"])
-    quarantine_or_fail(bad, f"{wh.quarantine}/range_responses", quarantine, "range response")
+    check_range_responses(responses, f"{wh.quarantine}/range_responses" if quarantine else None)
     archive.archive_raw_range(responses, wh.range_archive, wh.staging)
 
     # The flattened rows feed five steps; decode the bodies once for all of them.

@@ -128,3 +128,22 @@ def test_archive_is_order_independent(spark, data_dir):
     assert_same_rows([tuple(r) for r in got], [(*k, v[1]) for k, v in expected.items()], context="archive")
     assert_same_rows([tuple(r) for r in runs.archive_raw_daily(spark, data_dir).collect()],
                      [(*k, v[1]) for k, v in expected.items()], context="archive runner")
+
+
+def test_response_checks_fail_or_quarantine(spark, data_dir):
+    daily = read_table(spark, data_dir, "daily_responses")
+    ranged = read_table(spark, data_dir, "range_responses")
+    with pytest.raises(ValueError, match="daily response"):
+        jobs.check_daily_responses(daily)
+    root = tempfile.mkdtemp(prefix="fxrates-check-")
+    jobs.check_daily_responses(daily, f"{root}/daily")
+    jobs.check_range_responses(ranged, f"{root}/range")
+    bad_daily = sum(brute.daily_reason(r["status"], r["body"]) is not None for r in _rows(data_dir, "daily_responses"))
+    bad_range = sum(brute.range_reason(r["status"], r["body"]) is not None for r in _rows(data_dir, "range_responses"))
+    assert spark.read.parquet(f"{root}/daily").count() == bad_daily
+    if bad_range:
+        assert spark.read.parquet(f"{root}/range").where("reason IS NOT NULL").count() == bad_range
+    valid_only = daily.join(
+        spark.read.parquet(f"{root}/daily").select("ds", "requested_base", "fetched_at"),
+        ["ds", "requested_base", "fetched_at"], "left_anti")
+    jobs.check_daily_responses(valid_only)
