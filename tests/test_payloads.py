@@ -108,3 +108,39 @@ def test_daily_reason_cases(spark, body, reason):
                                "ds date, requested_base string, status int, body string, fetched_at timestamp")
     assert validate_payload(df).first()["reason"] == reason
     assert brute.daily_reason(200, body) == reason
+
+
+def test_backfill_request_rules_on_built_rows(spark):
+    """Requests made up for this test, one per rule."""
+    import datetime as dt
+
+    from fxrates.operators.requests import validate_date_range
+
+    rows = [
+        (1, "EUR", "2024-01-01", "2024-01-31"),
+        (2, None, "2024-1-5", None),
+        (3, "EUR", "2024-02-30", "2024-03-01"),
+        (4, "EUR", "2024-01-01", "05/01/2024"),
+        (5, "EUR", "2024-02-01", "2024-01-01"),
+        (6, "EUR", " 2024-01-01", "2024-01-02"),
+        (7, "EUR", "2024-01-01T00:00", None),
+        (8, "EUR", "", "2024-01-02"),
+        (9, "EUR", "2024/01/01", "2024-13-01"),
+    ]
+    df = spark.createDataFrame(
+        [(*r, dt.datetime(2024, 3, 1)) for r in rows],
+        "request_id bigint, base_currency string, start_date string, end_date string, requested_at timestamp",
+    )
+    got = {r["request_id"]: tuple(r)[1:] for r in validate_date_range(df, as_of=dt.date(2024, 3, 1)).collect()}
+    d = dt.date
+    assert got == {
+        1: (d(2024, 1, 1), d(2024, 1, 31), None),
+        2: (d(2024, 1, 5), d(2024, 3, 1), None),
+        3: (None, d(2024, 3, 1), "bad_start"),
+        4: (d(2024, 1, 1), None, "bad_end"),
+        5: (d(2024, 2, 1), d(2024, 1, 1), "reversed"),
+        6: (None, d(2024, 1, 2), "bad_start"),
+        7: (None, d(2024, 3, 1), "bad_start"),
+        8: (None, d(2024, 1, 2), "bad_start"),
+        9: (None, None, "bad_start"),
+    }

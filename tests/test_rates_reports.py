@@ -85,3 +85,12 @@ def test_inverse_quote_mismatch_on_built_rows(spark):
     df = spark.createDataFrame(rows, "date date, base_currency string, target_currency string, rate double")
     got = [tuple(r) for r in quality.inverse_quote_mismatch(df).collect()]
     assert got == [(d1, "EUR", "JPY", 160.0, 6.25, 999.0)]
+
+
+def test_distribution_totals(spark, data_dir):
+    rows = runs.currency_distribution(spark, data_dir).collect()
+    n = spark.read.parquet(f"{data_dir}/exchange_rates.parquet").count()
+    assert sum(r["total_records"] for r in rows) == n
+    assert abs(sum(r["share"] for r in rows) - 1.0) < 1e-9
+    summary = runs.rates_by_currency(spark, data_dir).collect()
+    assert sum(r["total_records"] for r in summary) == n
