@@ -192,3 +192,15 @@ def test_csv_upload_parsing(spark, data_dir):
     accepted, rejected = _csv_brute(_rows(data_dir, "upload_lines"))
     _check(runs.csv_rates_load(spark, data_dir), accepted, "csv_rates_load")
     _check(runs.csv_upload_rejects(spark, data_dir), rejected, "csv_upload_rejects")
+
+
+def test_missing_stored_table_counts_as_empty(spark, data_dir, tmp_path):
+    from fxrates.operators import loading
+    from fxrates.sources.tables import read_table, scan_rates_table
+
+    missing = scan_rates_table(spark, str(tmp_path / "no-such-table"))
+    assert missing.count() == 0
+    incoming = loading.daily_incoming(read_table(spark, data_dir, "daily_responses"))
+    kept = loading.anti_join_existing(incoming, missing)
+    assert kept.count() == incoming.count() > 0
+    assert loading.anti_join_existing(incoming.limit(0), read_table(spark, data_dir, "exchange_rates")).count() == 0
