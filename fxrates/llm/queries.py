@@ -6,10 +6,12 @@ for every row of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxrates.llm import language_id, toxicity
+from fxrates.llm import language_id, near_duplicates, packing, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,3 +41,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.score(F.col("text"), model, languages)
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut into pieces of at most 2048 tokens and packed into sequences of that length."""
+    vocabulary = packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary, capacity=2048)
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate components of all documents at a similarity of 0.85, and which one stays."""
+    found = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), percent=85)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
