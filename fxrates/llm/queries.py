@@ -11,7 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxrates.llm import language_id, near_duplicates, packing, toxicity
+from fxrates.llm import (
+    embedding_duplicates,
+    language_id,
+    near_duplicates,
+    nearest_neighbours,
+    packing,
+    tokenization,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,10 +51,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _vocabulary(name: str) -> str:
+    return packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into pieces of at most 2048 tokens and packed into sequences of that length."""
-    vocabulary = packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary, capacity=2048)
+    docs = read(spark, data_dir, "documents")
+    return packing.pack_documents(docs, _vocabulary("byte_bpe_50k.json"), capacity=2048)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +67,24 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    found = tokenization.fingerprints(F.col("text"), _vocabulary("word_bpe_49k.json"))
+    return read(spark, data_dir, "documents").select("doc_id", found.alias("r")).select("doc_id", "r.*")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.9, and which one stays."""
+    found = embedding_duplicates.embedding_duplicates(read(spark, data_dir, "embeddings"), least=0.9)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    rows = read(spark, data_dir, "embeddings")
+    found = nearest_neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
