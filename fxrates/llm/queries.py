@@ -17,6 +17,7 @@ from fxrates.llm import (
     near_duplicates,
     nearest_neighbours,
     packing,
+    personal_data,
     tokenization,
     toxicity,
 )
@@ -88,3 +89,19 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read(spark, data_dir, "embeddings")
     found = nearest_neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of personal data in every document."""
+    found = personal_data.personal_data(read(spark, data_dir, "documents"))
+    kinds = F.transform("fixed", lambda x: x["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.joined(F.col("fixed")), 256).alias("base_sha256"),
+        personal_data.joined(F.concat("fixed", "learned")).alias("spans"),
+    )
