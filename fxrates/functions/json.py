@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and fraction,
 # optional exponent, nothing else (no spaces, no decimal comma).
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-# JSON text of a non-string scalar or a container, as the decoder returns it
-# for leaves that are not strings.
-_NON_STRING_TEXT = r"^(-?[0-9].*|true|false|\{.*|\[.*)$"
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def _col(c) -> Column:
@@ -36,9 +34,10 @@ def object_entries(text) -> Column:
     text, other JSON values (``null``, arrays, strings) and trailing content
     after the closing brace all give null.
     """
-    t = _col(text)
-    complete = F.json_object_keys(t).isNotNull() & t.rlike(r"\}\s*$")
-    return F.when(complete, F.map_entries(F.from_json(t, "map<string,string>")))
+    # As the only element of an array, so that anything after the object shows.
+    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
+    found = F.from_json(wrapped, "array<map<string,string>>", STRICT)
+    return F.when(F.size(found) == 1, F.map_entries(found[0]))
 
 
 def has_key(entries, key: str) -> Column:
@@ -62,21 +61,10 @@ def keep_last(entries) -> Column:
     )
 
 
-def is_object_text(text) -> Column:
-    """True when a leaf's JSON text is an object (``{...}``)."""
-    t = _col(text)
-    return t.isNotNull() & t.startswith("{") & F.from_json(t, "map<string,string>").isNotNull()
-
-
-def is_string_leaf(text) -> Column:
-    """True when a decoded leaf came from a JSON string.
-
-    String leaves are returned unquoted, other leaves as JSON text; a string
-    whose content itself reads as a JSON number, literal or container is
-    indistinguishable and counts as not a string.
-    """
-    t = _col(text)
-    return t.isNotNull() & ~t.rlike(_NON_STRING_TEXT)
+def is_string_member(text, key: str) -> Column:
+    """True when the member ``key`` of a JSON object text is a string, whatever it holds."""
+    member = F.from_json(_col(text), f"struct<`{key}`:variant>", STRICT)[key]
+    return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
 
 
 def is_plain_decimal(text) -> Column:

@@ -67,6 +67,10 @@ def rates_moving_avg(
     series = list(series)
     tie_breakers = [c for c in ("base_currency", "rate") if c not in series]
     staged = stage_rates(rates)
+    if set(PAIR_SERIES) <= set(series):
+        # A pair has about one row per day, so its whole history fits a plain window.
+        frame = Window.partitionBy(*series).orderBy("date", *tie_breakers).rowsBetween(1 - window_rows, 0)
+        return staged.withColumn("rate_7day_avg", F.avg("rate").over(frame)).select(*MOVING_AVG_COLUMNS)
     out = rolling_rows_mean(
         staged,
         series=series,

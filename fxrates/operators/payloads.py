@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from fxrates.functions.dates import parse_iso_date
 from fxrates.functions.json import (
+    STRICT,
     has_key,
-    is_object_text,
     is_plain_decimal,
-    is_string_leaf,
+    is_string_member,
     keep_last,
     last_value,
     leaf_to_double,
@@ -61,7 +61,7 @@ def _http_ok() -> F.Column:
 
 
 def _decode_top(df: DataFrame) -> DataFrame:
-    """Add the body's top-level entries and the raw ``rates``/``base`` leaves.
+    """Add the body's top-level entries and its ``base``.
 
     Decoded entry lists are kept as columns: the duplicate-key rule looks at
     every entry of a list from inside a lambda, and a column reference there
@@ -70,38 +70,38 @@ def _decode_top(df: DataFrame) -> DataFrame:
     """
     return (
         df.withColumn("_top", object_entries("body"))
-        .withColumn("_rates_text", last_value("_top", "rates"))
         .withColumn("_base_text", last_value("_top", "base"))
-        .withColumn("_rates_all", F.map_entries(F.from_json(F.col("_rates_text"), "map<string,string>")))
-        .withColumn("_rates_entries", keep_last("_rates_all"))
+        .withColumn("_base_ok", is_string_member("body", "base"))
     )
 
 
+def _rates_member(kind: str) -> F.Column:
+    """Entries of the body's ``rates``, decoded as a map to ``kind``; null if it is anything else."""
+    return F.map_entries(F.from_json(F.col("body"), f"struct<rates:map<string,{kind}>>", STRICT)["rates"])
+
+
 def _common_reason(rates_ok: F.Column) -> F.Column:
     return (
         F.when(~_http_ok(), F.lit("http_error"))
         .when(F.col("_top").isNull(), F.lit("not_an_object"))
         .when(~has_key("_top", "rates"), F.lit("missing_rates"))
         .when(~rates_ok, F.lit("invalid_rates"))
-        .when(~is_string_leaf("_base_text"), F.lit("missing_base"))
+        .when(~F.col("_base_ok"), F.lit("missing_base"))
     )
 
 
 def with_daily_reason(responses: DataFrame) -> DataFrame:
     """Responses with ``reason`` and the decoded ``_rates_entries`` (last key wins)."""
-    df = _decode_top(responses)
-    return df.withColumn("reason", _common_reason(is_object_text("_rates_text")))
+    df = _decode_top(responses).withColumn("_rates_all", _rates_member("string"))
+    df = df.withColumn("_rates_entries", keep_last("_rates_all"))
+    return df.withColumn("reason", _common_reason(F.col("_rates_all").isNotNull()))
 
 
 def _days_parsed() -> F.Column:
     """Each day of a range payload with its own decoded currency entries."""
     return F.transform(
         F.col("_rates_entries"),
-        lambda d: F.struct(
-            d["key"].alias("key"),
-            d["value"].alias("value"),
-            F.map_entries(F.from_json(d["value"], "map<string,string>")).alias("entries"),
-        ),
+        lambda d: F.struct(d["key"].alias("key"), F.map_entries(d["value"]).alias("entries")),
     )
 
 
@@ -109,17 +109,15 @@ def _range_days_ok() -> F.Column:
     """Every day of a range payload is an object keyed by a real yyyy-MM-dd date."""
     bad_day = F.exists(
         F.col("_days"),
-        lambda d: d["value"].isNull()
-        | ~d["value"].startswith("{")
-        | d["entries"].isNull()
-        | parse_iso_date(d["key"]).isNull(),
+        lambda d: d["entries"].isNull() | parse_iso_date(d["key"]).isNull(),
     )
-    return is_object_text("_rates_text") & ~bad_day
+    return F.col("_rates_all").isNotNull() & ~bad_day
 
 
 def with_range_reason(responses: DataFrame) -> DataFrame:
     """Range responses with ``reason`` and the decoded ``_days`` (last key wins)."""
-    df = _decode_top(responses).withColumn("_days", _days_parsed())
+    df = _decode_top(responses).withColumn("_rates_all", _rates_member("map<string,string>"))
+    df = df.withColumn("_rates_entries", keep_last("_rates_all")).withColumn("_days", _days_parsed())
     return df.withColumn("reason", _common_reason(_range_days_ok()))
 
 

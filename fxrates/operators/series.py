@@ -177,8 +177,8 @@ def stale_series(rates: DataFrame, as_of: dt.date = dt.date(2025, 12, 31), max_a
 def currency_divergence(rates: DataFrame) -> DataFrame:
     """Volatility of each series' returns (sample deviation, 6 places), ranked.
 
-    Rank 1 is the most volatile; equal values share a rank.  The ranking runs
-    over one row per series, a table bounded by the number of series.
+    Rank 1 is the most volatile; equal values share a rank.  Only the distinct
+    rounded values are ranked together; each series then looks its value up.
     """
     per_series = daily_returns(rates).groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n_returns"),
@@ -186,12 +186,11 @@ def currency_divergence(rates: DataFrame) -> DataFrame:
     )
     vol = F.when(F.col("n_returns") >= 2, F.round("_sd", 6))
     ranked = per_series.withColumn("volatility", vol)
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("volatility")))
-    return ranked.select(
-        *SERIES,
-        "n_returns",
-        "volatility",
-        F.when(F.col("volatility").isNotNull(), rank).cast("int").alias("volatility_rank"),
+    values = ranked.where("volatility is not null").groupBy("volatility").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.desc("volatility")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = values.select("volatility", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("_rank"))
+    return ranked.join(ranks, "volatility", "left").select(
+        *SERIES, "n_returns", "volatility", F.col("_rank").cast("int").alias("volatility_rank")
     )
 
 

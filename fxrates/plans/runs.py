@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxrates.operators import (
     clusters,
     graph,
+    history,
     loading,
     marts,
     monitoring,
@@ -24,9 +25,10 @@ from fxrates.operators import (
     sketches,
 )
 from fxrates.plans import jobs
+from fxrates.schemas import RATE_COLUMNS
 from fxrates.session import new_work_dir
 from fxrates.sinks import archive, tables
-from fxrates.sinks.tables import append_load, new_load_id
+from fxrates.sinks.tables import append_load, new_load_id, write_quarantine
 from fxrates.sources import csv_upload
 from fxrates.sources.tables import read_rates, read_table, table_path
 from fxrates.streaming import loads, monitors
@@ -340,12 +342,18 @@ def archive_raw_range(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- manual CSV uploads -------------------------------------------------------------
 
 def csv_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the uploads and append the accepted lines to a work copy of the fact table."""
+    """Append the accepted upload lines to a work copy of the fact table; quarantine the others."""
     lines = read_table(spark, data_dir, "upload_lines")
     wh = _warehouse(spark, data_dir, "csv-load")
     load_id = new_load_id("csv")
-    append_load(csv_upload.csv_rates_load(lines), wh.append_root, load_id)
-    return csv_upload.csv_rates_load(lines)
+    parsed_path = f"{new_work_dir(spark, 'csv-parsed')}/lines"
+    csv_upload.parse_upload_lines(lines).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    rejects = parsed.where("reason is not null").select("upload_id", "line_no", "line", "reason")
+    write_quarantine(rejects, f"{wh.quarantine}/upload_lines/load_id={load_id}")
+    accepted = parsed.where("reason is null").select("upload_id", "line_no", *RATE_COLUMNS)
+    append_load(accepted, wh.append_root, load_id)
+    return accepted
 
 
 def csv_upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,3 +461,17 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{new_work_dir(spark, 'summary-mart')}/exchange_rates_by_currency"
     tables.overwrite_table(marts.rates_by_currency(read_rates(spark, data_dir)), out)
     return marts.sort_by_avg_rate_desc(spark.read.parquet(out).select(*marts.SUMMARY_COLUMNS))
+
+
+# -- load log -------------------------------------------------------------------------
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every load of the log offered and inserted."""
+    runs, rows = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("load_runs", "load_rows"))
+    return history.load_history(runs, rows)
+
+
+def rate_corrections_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which conflicting rates of a series-day were stored."""
+    runs, rows = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("load_runs", "load_rows"))
+    return history.rate_corrections_timeline(runs, rows)

@@ -4,7 +4,7 @@ Each upload is one CSV file.  Its first line is the header: a leading
 byte-order mark is dropped and column names are matched to the fact columns
 ignoring case, so column order may vary and extra columns are ignored.
 Fields follow standard CSV quoting (a quoted field may hold commas and loses
-its quotes; ``""`` inside it is a quote).  Values are otherwise kept exactly as
+its quotes; ``""`` inside it is a quote; text after a closing quote stays).  Values are otherwise kept exactly as
 written.  A data line is rejected with the first reason that applies:
 ``missing_column``, ``bad_shape``, ``missing_value``, ``bad_date``, ``bad_rate``.
 """
@@ -18,19 +18,20 @@ from fxrates.functions.dates import parse_iso_date
 from fxrates.functions.json import PLAIN_DECIMAL
 from fxrates.schemas import RATE_COLUMNS
 
-# One CSV field: a quoted field or a run of non-commas, after a comma or at the start.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"([^,]*+)'
+# One CSV field with the comma that ends it: a quoted part and what follows it, or no quotes.
+_FIELD = rf"({_QUOTED}|[^,]*+),"
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    whole = rf"\A{_QUOTED}\z"
+    inner = F.regexp_replace(F.regexp_extract(field, whole, 1), '""', '"')
+    return F.when(field.rlike(whole), F.concat(inner, F.regexp_extract(field, whole, 2))).otherwise(field)
 
 
 def split_csv_line(line: Column) -> Column:
     """Fields of one CSV line, unquoted."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquote)
 
 
 def _headers(lines: DataFrame) -> DataFrame:

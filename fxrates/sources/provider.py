@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DAILY_URL = "{base_url}/{date}?base={base}"
 RANGE_URL = "{base_url}/{start}..{end}?base={base}"
 TIMEOUT_SECONDS = 30
+# Tasks that the requests of one call are spread over.
+PARALLEL_FETCHES = 32
 # Status recorded when no HTTP response arrived (connection error or timeout).
 NO_RESPONSE = 599
 
@@ -39,6 +41,7 @@ RANGE_FETCH_SCHEMA = (
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None]:
     """(status, body text) of one GET; HTTP errors are returned, not raised."""
+    import http.client
     import urllib.error
     import urllib.request
 
@@ -53,7 +56,7 @@ def http_get(url: str, timeout: float) -> tuple[int, str | None]:
         if isinstance(err.reason, FileNotFoundError):
             return 404, None
         return NO_RESPONSE, None
-    except TimeoutError:
+    except (OSError, http.client.HTTPException):  # also a connection that breaks while the body is read
         return NO_RESPONSE, None
 
 
@@ -110,15 +113,14 @@ def fetch_daily_snapshots(
     base_url: str,
     template: str = DAILY_URL,
     timeout: float = TIMEOUT_SECONDS,
-    parallelism: int | None = None,
+    parallelism: int = PARALLEL_FETCHES,
 ) -> DataFrame:
     """Fetch ``/{date}?base=B`` for each (ds, requested_base) row, in parallel.
 
     Returns rows shaped like the daily response archive.
     """
     todo = run_dates.select("ds", "requested_base")
-    todo = todo.repartition(parallelism) if parallelism else todo
-    return todo.mapInPandas(_daily_fetcher(base_url, template, timeout), DAILY_FETCH_SCHEMA)
+    return todo.repartition(parallelism).mapInPandas(_daily_fetcher(base_url, template, timeout), DAILY_FETCH_SCHEMA)
 
 
 def plan_range_fetches(requests: DataFrame, n: int = 62) -> DataFrame:
@@ -132,12 +134,11 @@ def fetch_date_ranges(
     base_url: str,
     template: str = RANGE_URL,
     timeout: float = TIMEOUT_SECONDS,
-    parallelism: int | None = None,
+    parallelism: int = PARALLEL_FETCHES,
 ) -> DataFrame:
     """Fetch ``/{start}..{end}?base=B`` once per chunk, in parallel.
 
     Returns rows shaped like the range response archive.
     """
     todo = chunks.select("request_id", F.col("chunk").cast("int").alias("chunk"), "start_date", "end_date", "base")
-    todo = todo.repartition(parallelism) if parallelism else todo
-    return todo.mapInPandas(_range_fetcher(base_url, template, timeout), RANGE_FETCH_SCHEMA)
+    return todo.repartition(parallelism).mapInPandas(_range_fetcher(base_url, template, timeout), RANGE_FETCH_SCHEMA)

@@ -151,3 +151,18 @@ def test_monitors_match_batch_rules(spark, data_dir, daily_parts):
     archived = loads.stream_archive_daily(spark, stream(), f"{root}/raw", f"{root}/stage", f"{root}/ck-raw")
     batch_archive = [tuple(r) for r in __import__("fxrates.plans.runs", fromlist=["x"]).archive_raw_daily(spark, data_dir).collect()]
     assert_same_rows([tuple(r) for r in archived.collect()], batch_archive, context="stream archive")
+
+
+def test_streams_on_one_table_keep_each_others_rows(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    wh = jobs.Warehouse(str(tmp_path / "warehouse"), base_tables=[]).init(spark)
+    daily = lambda: loads.daily_response_stream(spark, data, "daily_responses.parquet")
+    ranges = loads.range_response_stream(spark, data, "range_responses.parquet")
+    requests = spark.read.parquet(f"{data}/backfill_requests.parquet")
+    first = loads.incremental_ingest(spark, daily(), wh, str(tmp_path / "daily"))
+    n = first.count()
+    second = loads.range_incremental_ingest(spark, ranges, requests, wh, str(tmp_path / "range"))
+    assert n > 0 and first.count() == n
+    assert wh.rates(spark).count() == n + second.count()
+    again = loads.incremental_ingest(spark, daily(), wh, str(tmp_path / "fresh"))
+    assert again.count() == 0 and first.count() == n
