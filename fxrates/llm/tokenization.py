@@ -43,6 +43,10 @@ def _symbol_of_byte() -> list[str]:
     return out
 
 
+#: In place of the last token when a word begins.
+START = 2**31 - 1
+
+
 class BpeAutomaton:
     """Tokens are numbered by their vocabulary ids."""
 
@@ -53,7 +57,10 @@ class BpeAutomaton:
         # state: (token that may not follow, time of that gadget, state it was copied from)
         self.state: dict[int, tuple | None] = {}
         self.made: dict[int, tuple[int, int, int, tuple | None]] = {}
-        self.known: dict[tuple[int, int], bool] = {}
+        #: Transitions met so far: last token and next token in one number.
+        self.table: dict[int, bool] = {}
+        self.barred: dict[int, dict[int, int]] = {}
+        self.usable: dict[int, bool] = {}
         state, made = self.state, self.made
         for time, (left, right) in enumerate(merges, 1):
             u, v, uv = vocab[left], vocab[right], vocab[left + right]
@@ -85,17 +92,38 @@ class BpeAutomaton:
             token = made[1]
             until = born
 
-    def follows(self, last: int | None, token: int) -> bool:
-        """Whether ``token`` may come right after ``last`` (None: at the start)."""
-        key = (-1 if last is None else last, token)
-        found = self.known.get(key)
+    def _barred(self, last: int) -> dict[int, int]:
+        """Tokens without an arc from the state after ``last``, and the time each lost it."""
+        found = self.barred.get(last)
         if found is None:
-            if len(self.known) > 500_000:
-                self.known.clear()
-            state = None if last is None else self.state.get(last)
-            found = self.known[key] = self._reachable(token) and self._has_arc(state, token, 1 << 60)
+            found, state = {}, self.state.get(last)
+            while state is not None:
+                found[state[0]] = state[1]
+                state = state[2]
+            self.barred[last] = found
         return found
 
+    def follows(self, last: int, token: int) -> bool:
+        """Whether ``token`` may come right after ``last`` (START: at the beginning of a word)."""
+        usable = self.usable.get(token)
+        if usable is None:
+            usable = self.usable[token] = self._reachable(token)
+        if not usable:
+            return False
+        barred, until = self._barred(last), 1 << 60
+        while True:
+            if barred.get(token, until) < until:
+                return False
+            made = self.made.get(token)
+            if made is None:
+                return True
+            # The gadget that made the token gave it an arc where its left part had one,
+            # but for a doubled token not in the copy that the same gadget made.
+            until, left, right, _ = made
+            if left == right and barred.get(right) == until:
+                return False
+            token = left
+
     def _reachable(self, token: int) -> bool:
         """Whether any gadget arc bears the token: its right part could follow its left one."""
         made = self.made.get(token)
@@ -103,16 +131,25 @@ class BpeAutomaton:
 
     def encode_word(self, symbols: str) -> list[int]:
         """Ids of one word, given as the symbols of its bytes."""
-        n, ids, end = len(symbols), self.ids, self.end
-        last: list[int | None] = [None] * (n + 1)
-        begin = [0] * (n + 1)
+        n, find, table = len(symbols), self.ids.get, self.table
+        if len(table) > 1_000_000:
+            table.clear()
+        last, begin = [START], [0]
         for i in range(1, n + 1):
-            tail = end if i == n else ""
+            tail = self.end if i == n else ""
             for j in range(i - 1, max(-1, i - 1 - self.longest), -1):
-                token = ids.get(symbols[j:i] + tail)
-                if token is not None and (j == 0 or last[j] is not None) and self.follows(last[j], token):
-                    last[i], begin[i] = token, j
-                    break
+                token = find(symbols[j:i] + tail if tail else symbols[j:i])
+                if token is not None:
+                    arc = last[j] << 32 | token
+                    there = table.get(arc)
+                    if there is None:
+                        there = table[arc] = self.follows(last[j], token)
+                    if there:
+                        last.append(token)
+                        begin.append(j)
+                        break
+            else:
+                raise ValueError(f"no token ends at {i} in {symbols!r}")
         out = []
         while n:
             out.append(last[n])
@@ -131,16 +168,23 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.label = self.automaton.label | {i: t for t, i in self.special.items()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.symbols = str.maketrans({chr(b): s for b, s in enumerate(_symbol_of_byte())})
+        self.symbols = {b: s for b, s in enumerate(_symbol_of_byte()) if s != chr(b)}
         self.remembered = remembered
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def _words(self, part: str) -> list[int]:
         if not part.isascii():
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ")  # no final form when lower-cased
         out = []
         for word in WORD.findall(part.lower()):
-            out += self.automaton.encode_word(word.encode("utf-8", "replace").decode("latin-1").translate(self.symbols))
+            ids = self.words.get(word)
+            if ids is None:
+                if len(self.words) >= self.remembered:
+                    self.words.clear()
+                symbols = word if word.isascii() else word.encode("utf-8", "replace").decode("latin-1")
+                ids = self.words[word] = self.automaton.encode_word(symbols.translate(self.symbols))
+            out += ids
         return out
 
     def _fresh(self, part: str) -> tuple[bytes, str]:
