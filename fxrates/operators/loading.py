@@ -23,6 +23,7 @@ from fxrates.functions.dates import month_start
 from fxrates.operators.payloads import enforce_schema, flatten_daily_raw, flatten_range_raw
 from fxrates.operators.requests import AS_OF, validate_date_range
 from fxrates.schemas import RATE_COLUMNS
+from fxrates.session import write_once
 
 LOAD_KEY = ("date", "target_currency")
 
@@ -43,7 +44,7 @@ def keep_one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str])
 def accepted_daily_rows(daily_responses: DataFrame) -> DataFrame:
     """Typed rows of valid daily responses whose rate is numeric (with ``fetched_at``)."""
     raw = flatten_daily_raw(daily_responses)
-    return raw.where(F.col("rate").isNotNull()).drop("_raw")
+    return raw.where(F.col("rate").isNotNull()).drop("requested_base", "_raw")
 
 
 def accepted_range_rows(
@@ -120,7 +121,7 @@ def new_rows_for_backfill(
     range_responses: DataFrame, requests: DataFrame, stored: DataFrame, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """The rows an idempotent backfill inserts: deduplicated, unseen keys only."""
-    incoming = dedupe_incoming(accepted_range_rows(range_responses, requests, as_of))
+    incoming = write_once(dedupe_incoming(accepted_range_rows(range_responses, requests, as_of)), "incoming")
     return anti_join_existing(incoming, stored)
 
 
@@ -128,7 +129,7 @@ def load_report(
     range_responses: DataFrame, requests: DataFrame, stored: DataFrame, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """One row: rows built, stored keys found on the batch's dates, rows inserted."""
-    accepted = accepted_range_rows(range_responses, requests, as_of)
+    accepted = write_once(accepted_range_rows(range_responses, requests, as_of), "load-report")
     built = accepted.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_built").alias("k"), "v")
     existing = (
         distinct_existing_keys(stored, distinct_batch_dates(accepted))
@@ -152,7 +153,7 @@ def backfill_revisions(
 ) -> DataFrame:
     """Series-days where backfilled quotes differ from the stored ones (lowest of each side)."""
     key = ["date", "base_currency", "target_currency"]
-    archived = accepted_range_rows(range_responses, requests, as_of)
+    archived = write_once(accepted_range_rows(range_responses, requests, as_of), "revisions")
     a = archived.groupBy(*key).agg(F.min("rate").alias("archived_rate"))
     lo, hi = date_bounds(archived)
     s = within_bounds(stored, lo, hi).groupBy(*key).agg(F.min("rate").alias("stored_rate"))

@@ -91,10 +91,17 @@ def _common_reason(rates_ok: F.Column) -> F.Column:
 
 
 def with_daily_reason(responses: DataFrame) -> DataFrame:
-    """Responses with ``reason`` and the decoded ``_rates_entries`` (last key wins)."""
+    """Responses with ``reason`` and the decoded ``_rates_entries`` (last key wins).
+
+    Responses that went through here before pass unchanged, so a caller can
+    store them once and hand them to several steps.
+    """
+    if "_rates_entries" in responses.columns:
+        return responses
     df = _decode_top(responses).withColumn("_rates_all", _rates_member("string"))
     df = df.withColumn("_rates_entries", keep_last("_rates_all"))
-    return df.withColumn("reason", _common_reason(F.col("_rates_all").isNotNull()))
+    df = df.withColumn("reason", _common_reason(F.col("_rates_all").isNotNull()))
+    return df.select(*responses.columns, "reason", "_base_text", "_rates_entries")
 
 
 def _days_parsed() -> F.Column:
@@ -115,10 +122,16 @@ def _range_days_ok() -> F.Column:
 
 
 def with_range_reason(responses: DataFrame) -> DataFrame:
-    """Range responses with ``reason`` and the decoded ``_days`` (last key wins)."""
+    """Range responses with ``reason`` and the decoded ``_days`` (last key wins).
+
+    As with daily ones, responses that went through here before pass unchanged.
+    """
+    if "_days" in responses.columns:
+        return responses
     df = _decode_top(responses).withColumn("_rates_all", _rates_member("map<string,string>"))
     df = df.withColumn("_rates_entries", keep_last("_rates_all")).withColumn("_days", _days_parsed())
-    return df.withColumn("reason", _common_reason(_range_days_ok()))
+    df = df.withColumn("reason", _common_reason(_range_days_ok()))
+    return df.select(*responses.columns, "reason", "_base_text", "_days")
 
 
 def validate_payload(responses: DataFrame) -> DataFrame:
@@ -175,11 +188,12 @@ def flatten_daily_raw(responses: DataFrame) -> DataFrame:
     ``date`` is the run date ``ds``, never the date written in the body.
     ``_raw`` holds the rate's decoded text (null for a JSON null).
     """
-    valid = valid_rows(with_daily_reason(responses), ["ds", "_base_text", "fetched_at", "_rates_entries"])
+    valid = valid_rows(with_daily_reason(responses), [*DAILY_ID, "_base_text", "_rates_entries"])
     return valid.select(
         F.col("ds").alias("date"),
         F.col("_base_text").alias("base_currency"),
-        F.col("fetched_at"),
+        "requested_base",
+        "fetched_at",
         F.explode("_rates_entries").alias("_e"),
     ).select(
         "date",
@@ -187,13 +201,14 @@ def flatten_daily_raw(responses: DataFrame) -> DataFrame:
         F.col("_e.key").alias("target_currency"),
         leaf_to_double(F.col("_e.value")).alias("rate"),
         "fetched_at",
+        "requested_base",
         F.col("_e.value").alias("_raw"),
     )
 
 
 def flatten_daily(responses: DataFrame) -> DataFrame:
     """One fact row per quoted currency of each valid daily response."""
-    return flatten_daily_raw(responses).drop("_raw")
+    return flatten_daily_raw(responses).drop("requested_base", "_raw")
 
 
 def flatten_range_raw(responses: DataFrame) -> DataFrame:

@@ -58,6 +58,36 @@ def data_quality_checks(rates: DataFrame) -> DataFrame:
     return row_checks.unionByName(dup).unionByName(mixed).select("c.check_name", "c.violations")
 
 
+def failing_records(rates: DataFrame) -> DataFrame:
+    """The records behind the counts of :func:`data_quality_checks`, one row per check and record.
+
+    A record is a (date, base, target) key, nulls counting as equal, and for
+    ``mixed_base`` a target.  ``n_rows`` counts its rows that break the check;
+    for ``duplicate_key`` and ``mixed_base`` those are all its rows.
+    """
+    any_null = F.lit(False)
+    for c in [*KEY, "rate"]:
+        any_null = any_null | F.col(c).isNull()
+    by_key = rates.groupBy(*KEY).agg(
+        F.count_if(any_null).alias("null_required"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("rate") <= 0).alias("non_positive_rate"),
+    ).withColumn("duplicate_key", F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0))
+    checks = ["null_required", "duplicate_key", "non_positive_rate"]
+    found = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("n_rows")) for c in checks])
+    keyed = by_key.select(*KEY, F.explode(found).alias("_f")).select("_f.check_name", *KEY, "_f.n_rows")
+    per_base = rates.groupBy("target_currency", "base_currency").agg(F.count(F.lit(1)).alias("_n"))
+    mixed = per_base.groupBy("target_currency").agg(F.count(F.lit(1)).alias("_bases"), F.sum("_n").alias("n_rows"))
+    mixed = mixed.where("_bases > 1").select(
+        F.lit("mixed_base").alias("check_name"),
+        F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("string").alias("base_currency"),
+        "target_currency",
+        "n_rows",
+    )
+    return keyed.where("n_rows > 0").unionByName(mixed)
+
+
 def duplicate_rows_report(rates: DataFrame) -> DataFrame:
     """Rows stored more than once, with their number of copies."""
     return (

@@ -222,6 +222,34 @@ def rate_forecast_ar1(rates: DataFrame, min_pairs: int = 30) -> DataFrame:
     )
 
 
+def forecast_backtest(rates: DataFrame, min_pairs: int = 30) -> DataFrame:
+    """Error of :func:`rate_forecast_ar1` over each series' history, next to that of forecasting no change.
+
+    Each return is forecast from a fit of the pairs before it alone, once there
+    are ``min_pairs`` of them.  Growing windows update the fit row by row.
+    """
+    w = _series_window()
+    past = w.rowsBetween(Window.unboundedPreceding, -1)
+    pairs = daily_returns(rates).select(*SERIES, "date", "ret", F.lag("ret").over(w).alias("_prev"))
+    known = F.when(F.col("_prev").isNotNull(), F.col("ret"))
+    fits = pairs.select(
+        *SERIES,
+        "ret",
+        "_prev",
+        F.regr_count("ret", "_prev").over(past).alias("_n"),
+        F.avg(known).over(past).alias("_mean"),
+        F.regr_slope("ret", "_prev").over(past).alias("_b"),
+        F.regr_intercept("ret", "_prev").over(past).alias("_a"),
+        (F.min("_prev").over(past) == F.max("_prev").over(past)).alias("_flat"),
+    ).where(F.col("_n") >= min_pairs)
+    forecast = F.when(F.col("_flat"), F.col("_mean")).otherwise(F.col("_a") + F.col("_b") * F.col("_prev"))
+    return fits.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_forecasts"),
+        F.avg(F.abs(forecast - F.col("ret"))).alias("model_mae"),
+        F.avg(F.abs("ret")).alias("naive_mae"),
+    )
+
+
 def currency_return_correlation(rates: DataFrame) -> DataFrame:
     """Pearson correlation of daily returns for each pair of targets of a base.
 

@@ -36,7 +36,7 @@ from fxrates.operators.payloads import (
     with_range_reason,
 )
 from fxrates.operators.requests import AS_OF, validate_date_range
-from fxrates.schemas import RATE_COLUMNS, RATES
+from fxrates.schemas import DAILY_RESPONSES, RANGE_RESPONSES, RATE_COLUMNS, RATES
 from fxrates.sinks import archive
 from fxrates.sinks.tables import (
     append_load,
@@ -82,10 +82,6 @@ class Warehouse:
     def marts(self) -> str:
         return f"{self.root}/marts"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging"
-
     def init(self, spark: SparkSession) -> "Warehouse":
         """Create the append location with an empty, schema-carrying load."""
         append_load(spark.createDataFrame([], RATES), self.append_root, "init")
@@ -112,13 +108,13 @@ class Warehouse:
 
 def check_daily_responses(daily_responses: DataFrame, quarantine_path: str | None = None) -> None:
     """Fail on the first invalid daily response, or (with a path) write invalid ones there with their reason."""
-    bad = invalid_rows(with_daily_reason(daily_responses), [*daily_responses.columns, "reason"])
+    bad = invalid_rows(with_daily_reason(daily_responses), [*DAILY_RESPONSES.names, "reason"])
     quarantine_or_fail(bad, quarantine_path or "", quarantine_path is not None, "daily response")
 
 
 def check_range_responses(range_responses: DataFrame, quarantine_path: str | None = None) -> None:
     """Fail on the first invalid range response, or (with a path) write invalid ones there with their reason."""
-    bad = invalid_rows(with_range_reason(range_responses), [*range_responses.columns, "reason"])
+    bad = invalid_rows(with_range_reason(range_responses), [*RANGE_RESPONSES.names, "reason"])
     quarantine_or_fail(bad, quarantine_path or "", quarantine_path is not None, "range response")
 
 
@@ -139,6 +135,23 @@ def run_quality_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(f"{wh.marts}/data_quality_checks")
 
 
+def tested_marts_job(spark: SparkSession, wh: Warehouse, fail: bool = True) -> DataFrame:
+    """Rebuild the marts, test the stored rates and keep the failing records.
+
+    The records are written before the run fails; with ``fail=False`` they are
+    only returned.
+    """
+    refresh_marts(spark, wh)
+    path = f"{wh.marts}/failing_records"
+    overwrite_table(quality.failing_records(wh.rates(spark)), path)
+    found = spark.read.parquet(path)
+    if fail:
+        first = found.select("check_name").take(1)
+        if first:
+            raise ValueError(f"data test {first[0][0]} found failing records; see {path}")
+    return found
+
+
 def daily_rates_job(
     spark: SparkSession,
     daily_responses: DataFrame,
@@ -154,25 +167,55 @@ def daily_rates_job(
     load key (lowest rate, then base), drops keys already stored and appends
     the rest in one write; then refreshes the marts and runs the checks.
     """
-    check_daily_responses(daily_responses, f"{wh.quarantine}/daily_responses" if quarantine else None)
-    archive.archive_raw_daily(daily_responses, wh.daily_archive, wh.staging)
+    load_id = load_daily_responses(spark, daily_responses, wh, "daily", key, quarantine)
+    refresh_marts(spark, wh)
+    run_quality_checks(spark, wh)
+    return load_id
+
+
+def load_daily_responses(
+    spark: SparkSession,
+    daily_responses: DataFrame,
+    wh: Warehouse,
+    prefix: str,
+    key: Sequence[str] = LOAD_KEY,
+    quarantine: bool = True,
+) -> str:
+    """Check, archive and append daily responses, unseen keys only; returns the load id.
 
-    # The typed rows feed four steps; decode the bodies once for all of them.
-    typed = enforce_schema(flatten_daily_raw(daily_responses)).persist(StorageLevel.MEMORY_AND_DISK)
+    The load report gets a row with the counts of this load.
+    """
+    # The bodies feed the checks, the archive and the rows; decode them once.
+    checked = with_daily_reason(daily_responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        check_daily_responses(checked, f"{wh.quarantine}/daily_responses" if quarantine else None)
+        archive.archive_raw_daily(checked, wh.daily_archive)
+        typed = enforce_schema(flatten_daily_raw(checked))
         quarantine_or_fail(
             typed.where(F.col("reason").isNotNull()), f"{wh.quarantine}/daily_rates", quarantine, "daily rate"
         )
         accepted = typed.where(F.col("reason").isNull()).select(*RATE_COLUMNS)
-        incoming = keep_one_per_key(accepted, key, ("rate", "base_currency")).select(*RATE_COLUMNS)
-        new_rows = anti_join_existing(incoming, wh.rates(spark), key)
-        load_id = new_load_id("daily")
-        append_load(new_rows, wh.append_root, load_id)
+        return _append_unseen(spark, accepted, ("rate", "base_currency"), wh, prefix, key)
     finally:
-        typed.unpersist()
+        checked.unpersist()
 
-    refresh_marts(spark, wh)
-    run_quality_checks(spark, wh)
+
+def _append_unseen(
+    spark: SparkSession, accepted: DataFrame, prefer: Sequence[str], wh: Warehouse, prefix: str, key: Sequence[str]
+) -> str:
+    """Append one row per unseen key and report rows built, stored keys met and rows inserted."""
+    stored = wh.rates(spark)
+    rows_built = accepted.count()
+    existing_keys = distinct_existing_keys(stored, distinct_batch_dates(accepted), key).count()
+    new_rows = anti_join_existing(dedupe_incoming(accepted, prefer, key), stored, key)
+    load_id = new_load_id(prefix)
+    observed = Observation(prefix)
+    append_load(new_rows.observe(observed, F.count(F.lit(1)).alias("rows_inserted")), wh.append_root, load_id)
+    report = spark.createDataFrame(
+        [(load_id, rows_built, existing_keys, observed.get.get("rows_inserted", 0))],
+        "load_id string, rows_built bigint, existing_keys bigint, rows_inserted bigint",
+    )
+    report.write.mode("append").parquet(f"{wh.marts}/load_reports")
     return load_id
 
 
@@ -211,32 +254,18 @@ def backfill_rates_job(
     ok = checked_requests.where(F.col("reason").isNull()).select("request_id")
     responses = range_responses.join(ok, "request_id", "left_semi")
 
-    check_range_responses(responses, f"{wh.quarantine}/range_responses" if quarantine else None)
-    archive.archive_raw_range(responses, wh.range_archive, wh.staging)
-
-    # The flattened rows feed five steps; decode the bodies once for all of them.
-    raw = flatten_range_raw(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    # The bodies feed the checks, the archive and the rows; decode them once.
+    checked = with_range_reason(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        check_range_responses(checked, f"{wh.quarantine}/range_responses" if quarantine else None)
+        archive.archive_raw_range(checked, wh.range_archive)
+        raw = flatten_range_raw(checked)
         rejected = enforce_schema(raw).where(F.col("reason").isNotNull())
         quarantine_or_fail(rejected, f"{wh.quarantine}/range_rates", quarantine, "range rate")
         accepted = raw.where(F.col("rate").isNotNull()).drop("_raw")
-
-        stored = wh.rates(spark)
-        rows_built = accepted.count()
-        existing_keys = distinct_existing_keys(stored, distinct_batch_dates(accepted), key).count()
-        new_rows = anti_join_existing(dedupe_incoming(accepted, key=key), stored, key)
-        load_id = new_load_id("backfill")
-        observed = Observation("backfill")
-        append_load(new_rows.observe(observed, F.count(F.lit(1)).alias("rows_inserted")), wh.append_root, load_id)
-        inserted = observed.get.get("rows_inserted", 0)
+        return _append_unseen(spark, accepted, ("start_date", "rate", "base_currency"), wh, "backfill", key)
     finally:
-        raw.unpersist()
-    report = spark.createDataFrame(
-        [(load_id, rows_built, existing_keys, inserted)],
-        "load_id string, rows_built bigint, existing_keys bigint, rows_inserted bigint",
-    )
-    report.write.mode("append").parquet(f"{wh.marts}/load_reports")
-    return load_id
+        checked.unpersist()
 
 
 def rebuild_rates_from_archive(

@@ -10,6 +10,7 @@ modified and repeated runs give the same answer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxrates.operators import (
     clusters,
@@ -26,8 +27,9 @@ from fxrates.operators import (
 )
 from fxrates.plans import jobs
 from fxrates.schemas import RATE_COLUMNS
-from fxrates.session import new_work_dir
+from fxrates.session import new_work_dir, write_once
 from fxrates.sinks import archive, tables
+from fxrates.sinks.current_rates import read_current_rates, upsert_current_rates
 from fxrates.sinks.tables import append_load, new_load_id, write_quarantine
 from fxrates.sources import csv_upload
 from fxrates.sources.tables import read_rates, read_table, table_path
@@ -96,7 +98,11 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.current_rates(read_rates(spark, data_dir))
+    """The stored rates merged into a current-rates table, and that table read back."""
+    path = f"{new_work_dir(spark, 'current-rates')}/current_rates"
+    latest = series.current_rates(read_rates(spark, data_dir))
+    upsert_current_rates(latest.withColumn("fetched_at", F.lit(None).cast("timestamp")), path)
+    return read_current_rates(spark, path).drop("fetched_at")
 
 
 def rate_history_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +125,10 @@ def rate_forecast_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rate_forecast_ar1(read_rates(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.forecast_backtest(read_rates(spark, data_dir))
+
+
 def currency_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.currency_return_correlation(read_rates(spark, data_dir))
 
@@ -230,17 +240,17 @@ def distinct_batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    dates = loading.distinct_batch_dates(_accepted_range(spark, data_dir))
+    dates = write_once(loading.distinct_batch_dates(_accepted_range(spark, data_dir)), "batch-dates")
     return loading.distinct_existing_keys(read_rates(spark, data_dir), dates)
 
 
 def filter_dates_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    dates = loading.distinct_batch_dates(_accepted_range(spark, data_dir))
+    dates = write_once(loading.distinct_batch_dates(_accepted_range(spark, data_dir)), "batch-dates")
     return loading.filter_dates_in(read_rates(spark, data_dir), dates)
 
 
 def anti_join_existing(spark: SparkSession, data_dir: str) -> DataFrame:
-    incoming = loading.daily_incoming(_daily(spark, data_dir))
+    incoming = write_once(loading.daily_incoming(_daily(spark, data_dir)), "incoming")
     return loading.anti_join_existing(incoming, read_rates(spark, data_dir))
 
 
@@ -303,7 +313,7 @@ def append_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "append-new-rates")
-    incoming = loading.dedupe_incoming(_accepted_range(spark, data_dir))
+    incoming = write_once(loading.dedupe_incoming(_accepted_range(spark, data_dir)), "incoming")
     new_rows = loading.anti_join_existing(incoming, wh.rates(spark))
     append_load(new_rows, wh.append_root, new_load_id("backfill"))
     return wh.rates(spark)
@@ -314,6 +324,11 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_marts(spark, wh)
 
 
+def tested_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marts and data tests in report mode: failing records are returned and do not fail the run."""
+    return jobs.tested_marts_job(spark, _warehouse(spark, data_dir, "tested-marts"), fail=False)
+
+
 def rebuild_rates_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{new_work_dir(spark, 'rebuild')}/exchange_rates"
     return jobs.rebuild_rates_from_archive(
@@ -329,13 +344,13 @@ def layout_partition_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_raw_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "archive-daily")
-    archive.archive_raw_daily(_daily(spark, data_dir), f"{root}/raw", f"{root}/_staging")
+    archive.archive_raw_daily(_daily(spark, data_dir), f"{root}/raw")
     return archive.read_daily_archive(spark, f"{root}/raw")
 
 
 def archive_raw_range(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "archive-range")
-    archive.archive_raw_range(_range(spark, data_dir), f"{root}/raw", f"{root}/_staging")
+    archive.archive_raw_range(_range(spark, data_dir), f"{root}/raw")
     return archive.read_range_archive(spark, f"{root}/raw")
 
 
@@ -368,20 +383,22 @@ def _daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "incremental-ingest")
-    return loads.incremental_ingest(spark, _daily_stream(spark, data_dir), wh, f"{wh.root}/_checkpoint")
+    return loads.incremental_ingest(
+        spark, _daily_stream(spark, data_dir), wh, f"{wh.root}/_checkpoint", finish=True
+    )
 
 
 def range_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "range-incremental-ingest")
     stream = loads.range_response_stream(spark, data_dir, "range_responses.parquet")
-    return loads.range_incremental_ingest(spark, stream, _requests(spark, data_dir), wh, f"{wh.root}/_checkpoint")
+    return loads.range_incremental_ingest(
+        spark, stream, _requests(spark, data_dir), wh, f"{wh.root}/_checkpoint", finish=True
+    )
 
 
 def stream_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-archive")
-    return loads.stream_archive_daily(
-        spark, _daily_stream(spark, data_dir), f"{root}/raw", f"{root}/_staging", f"{root}/_checkpoint"
-    )
+    return loads.stream_archive_daily(spark, _daily_stream(spark, data_dir), f"{root}/raw", f"{root}/_checkpoint")
 
 
 def stream_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +437,10 @@ def arbitrage_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.arbitrage_days(read_rates(spark, data_dir))
 
 
+def consistent_currency_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.consistent_currency_values(read_rates(spark, data_dir))
+
+
 def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.cross_rates(read_rates(spark, data_dir))
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from fxrates.functions.dates import period_start
 from fxrates.schemas import RATE_COLUMNS, RATES
-from fxrates.sources.tables import scan_rates_table
+from fxrates.sources.tables import read_if_written, scan_rates_table
 
 # Upper bound on the rows of one file written by a load.
 LOAD_BATCH_ROWS = 500_000
@@ -51,8 +51,12 @@ def fail_on_rejects(rejected: DataFrame, what: str, reason_col: str = "reason")
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected rows with their reason to a quarantine location."""
-    rejected.write.mode("append").parquet(path)
+    """Add rejected rows with their reason to a quarantine location.
+
+    Rows that lie there already are left out, so a rerun adds nothing.
+    """
+    stored = read_if_written(rejected.sparkSession, path, rejected.schema)
+    rejected.exceptAll(stored).write.mode("append").parquet(path)
 
 
 def quarantine_or_fail(rejected: DataFrame, path: str, quarantine: bool, what: str) -> None:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fxrates.schemas import RATE_COLUMNS, RATES, TABLE_SCHEMAS
 
@@ -17,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet location with its schema; empty if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_rates_table(spark: SparkSession, *paths: str) -> DataFrame:
     """The fact table's four columns, read from one or more Parquet locations.
 
@@ -24,19 +37,8 @@ def scan_rates_table(spark: SparkSession, *paths: str) -> DataFrame:
     snapshot plus the folder later loads append to).  Locations that do not
     exist yet count as empty; any other read error propagates.
     """
-    frames = []
-    for path in paths:
-        try:
-            frames.append(spark.read.schema(RATES).parquet(path).select(*RATE_COLUMNS))
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-    if not frames:
-        return spark.createDataFrame([], RATES)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    frames = [read_if_written(spark, path, RATES).select(*RATE_COLUMNS) for path in paths]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:

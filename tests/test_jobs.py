@@ -41,7 +41,7 @@ def test_daily_rates_job_inserts_unseen_keys_once(spark, data_dir):
     assert jobs.inserted_rows(spark, wh, second).count() == 0
 
     quarantined = spark.read.parquet(f"{wh.quarantine}/daily_responses").groupBy("reason").count().collect()
-    assert sum(r["count"] for r in quarantined) == 2 * sum(
+    assert sum(r["count"] for r in quarantined) == sum(
         brute.daily_reason(r["status"], r["body"]) is not None for r in daily)
     assert spark.read.parquet(f"{wh.marts}/exchange_rates_daily").count() == len(_stored(data_dir)) + len(expected)
     checks = {r["check_name"] for r in spark.read.parquet(f"{wh.marts}/data_quality_checks").collect()}
@@ -114,9 +114,9 @@ def test_archive_is_order_independent(spark, data_dir):
     root = tempfile.mkdtemp(prefix="fxrates-archive-")
     cut = responses.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
     late, early = responses.where(F.col("fetched_at") > cut), responses.where(F.col("fetched_at") <= cut)
-    archive.archive_raw_daily(late, f"{root}/a", f"{root}/s")
-    archive.archive_raw_daily(early, f"{root}/a", f"{root}/s")
-    archive.archive_raw_daily(late, f"{root}/a", f"{root}/s")
+    archive.archive_raw_daily(late, f"{root}/a")
+    archive.archive_raw_daily(early, f"{root}/a")
+    archive.archive_raw_daily(late, f"{root}/a")
     expected = {}
     for r in _rows(data_dir, "daily_responses"):
         if brute.daily_reason(r["status"], r["body"]) is None:

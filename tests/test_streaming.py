@@ -1,6 +1,7 @@
 """Streams: final results independent of batch boundaries, restarts and replays."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fxrates.plans import jobs
+from fxrates.schemas import DAILY_RESPONSES
 from fxrates.sources.tables import read_table, table_path
 from fxrates.streaming import loads, monitors
 from tests import brute
@@ -68,16 +70,16 @@ def test_incremental_ingest_restart_and_replay(spark, data_dir, daily_parts):
     folder, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
     wh = jobs.Warehouse(os.path.join(root, "wh"), base_tables=[table_path(data_dir, "exchange_rates")]).init(spark)
 
-    def run():
+    def run(finish=False):
         stream = loads.daily_response_stream(spark, folder, max_files_per_trigger=1)
-        return loads.incremental_ingest(spark, stream, wh, checkpoint)
+        return loads.incremental_ingest(spark, stream, wh, checkpoint, finish=finish)
 
     _stage(daily_parts, folder, 2)
     run()
     _stage(daily_parts, folder, 4)
     run()
     _drop_last_commit(checkpoint)
-    result = run()
+    result = run(finish=True)
     assert_same_rows([tuple(r) for r in result.collect()], _expected_daily_inserts(data_dir), context="ingest")
 
 
@@ -87,7 +89,7 @@ def test_range_incremental_ingest(spark, data_dir):
     wh = jobs.Warehouse(os.path.join(root, "wh"), base_tables=[table_path(data_dir, "exchange_rates")]).init(spark)
     stream = loads.range_response_stream(spark, os.path.dirname(parts[0]), max_files_per_trigger=1)
     got = loads.range_incremental_ingest(spark, stream, read_table(spark, data_dir, "backfill_requests"), wh,
-                                         os.path.join(root, "checkpoint"))
+                                         os.path.join(root, "checkpoint"), finish=True)
     rows = brute.accepted_range(_rows(data_dir, "range_responses"), _rows(data_dir, "backfill_requests"))
     best = brute.keep_min(rows, lambda r: (r[0], r[2]), lambda r: (r[5], r[3], r[1]))
     stored = {(r["date"], r["target_currency"]) for r in _rows(data_dir, "exchange_rates")}
@@ -148,7 +150,7 @@ def test_monitors_match_batch_rules(spark, data_dir, daily_parts):
     batch_late = [tuple(r) for r in __import__("fxrates.plans.runs", fromlist=["x"]).late_arrivals(spark, data_dir).collect()]
     assert_same_rows([tuple(r) for r in late.collect()], batch_late, context="late alerts")
 
-    archived = loads.stream_archive_daily(spark, stream(), f"{root}/raw", f"{root}/stage", f"{root}/ck-raw")
+    archived = loads.stream_archive_daily(spark, stream(), f"{root}/raw", f"{root}/ck-raw")
     batch_archive = [tuple(r) for r in __import__("fxrates.plans.runs", fromlist=["x"]).archive_raw_daily(spark, data_dir).collect()]
     assert_same_rows([tuple(r) for r in archived.collect()], batch_archive, context="stream archive")
 
@@ -159,10 +161,27 @@ def test_streams_on_one_table_keep_each_others_rows(spark, data_root, tmp_path):
     daily = lambda: loads.daily_response_stream(spark, data, "daily_responses.parquet")
     ranges = loads.range_response_stream(spark, data, "range_responses.parquet")
     requests = spark.read.parquet(f"{data}/backfill_requests.parquet")
-    first = loads.incremental_ingest(spark, daily(), wh, str(tmp_path / "daily"))
+    first = loads.incremental_ingest(spark, daily(), wh, str(tmp_path / "daily"), finish=True)
     n = first.count()
-    second = loads.range_incremental_ingest(spark, ranges, requests, wh, str(tmp_path / "range"))
+    second = loads.range_incremental_ingest(spark, ranges, requests, wh, str(tmp_path / "range"), finish=True)
     assert n > 0 and first.count() == n
     assert wh.rates(spark).count() == n + second.count()
-    again = loads.incremental_ingest(spark, daily(), wh, str(tmp_path / "fresh"))
+    again = loads.incremental_ingest(spark, daily(), wh, str(tmp_path / "fresh"), finish=True)
     assert again.count() == 0 and first.count() == n
+
+
+def test_equal_fetch_times_cut_between_files(spark, tmp_path):
+    day, fetched = dt.date(2025, 3, 3), dt.datetime(2025, 3, 3, 9)
+    bodies = [(b, json.dumps({"base": b, "rates": {"SEK": r}})) for b, r in (("EUR", 2.0), ("USD", 1.0))]
+    landing = tmp_path / "landing"
+    for i, (base, body) in enumerate(bodies):
+        rows = spark.createDataFrame([(day, base, 200, body, fetched)], DAILY_RESPONSES)
+        rows.coalesce(1).write.mode("append").parquet(str(landing))
+        for f in landing.glob("part-*.parquet"):
+            if not f.name.startswith("part-seen"):
+                f = f.rename(landing / f"part-seen-{i}.parquet")
+                os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    wh = jobs.Warehouse(str(tmp_path / "warehouse")).init(spark)
+    stream = loads.daily_response_stream(spark, str(landing), "part-seen-*.parquet", max_files_per_trigger=1)
+    got = loads.incremental_ingest(spark, stream, wh, str(tmp_path / "checkpoint"), finish=True)
+    assert [tuple(r) for r in got.collect()] == [(day, "USD", "SEK", 1.0)]

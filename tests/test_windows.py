@@ -38,6 +38,16 @@ def test_bucketed_frame_matches_plain_window_on_hot_series(spark):
         df, ["target_currency"], order, "rate", 7, "avg7", bucket_rows=64, bucket_col="bucket"
     ).where(F.col("target_currency") == "HOT")
     sizes = [r["n"] for r in hot.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()]
-    largest_day = df.groupBy("target_currency", "date").count().agg(F.max("count")).first()[0]
-    assert len(sizes) >= hot.count() // 64 - 1
-    assert max(sizes) <= 64 + largest_day
+    assert len(sizes) == -(-hot.count() // 64) and max(sizes) == 64
+
+
+def test_one_date_is_split_between_tasks(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(day, f"B{i:04d}", "HOT", float(i % 17)) for i in range(500)] + [(day, "B0000", None, 1.0)]
+    df = spark.createDataFrame(rows, "date date, base_currency string, target_currency string, rate double")
+    order = ["date", "base_currency", "rate"]
+    got = rolling_rows_mean(df, ["target_currency"], order, "rate", 7, "avg7", bucket_rows=50, bucket_col="bucket")
+    assert got.where("target_currency = 'HOT'").select("bucket").distinct().count() == 10
+    plain = Window.partitionBy("target_currency").orderBy(*order).rowsBetween(-6, 0)
+    expected = df.withColumn("avg7", F.avg("rate").over(plain))
+    assert_same_rows([tuple(r) for r in got.drop("bucket").collect()], [tuple(r) for r in expected.collect()], context="day")
