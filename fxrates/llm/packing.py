@@ -17,13 +17,12 @@ numbers the pieces of each length and looks their places up.
 
 from __future__ import annotations
 
-import base64
 import bisect
 import json
-import re
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,7 +34,6 @@ from fxrates.llm.storage import materialize
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-_ODD_BLANKS = re.compile(r" \s")
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -46,9 +44,9 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 class ByteEncoder:
-    """Token ids of a byte-level BPE vocabulary, remembered for each blank-separated part."""
+    """Token ids of a byte-level BPE vocabulary."""
 
-    def __init__(self, vocabulary: str, remembered: int = 150_000):
+    def __init__(self, vocabulary: str):
         import tiktoken
 
         spec = json.loads(vocabulary)
@@ -56,31 +54,16 @@ class ByteEncoder:
         byte = _byte_of_symbol()
         ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def _fresh(self, part: str) -> bytes:
-        return np.array(self.encoding.encode(part, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit numbers."""
-        if not text:
-            return b""
-        if _ODD_BLANKS.search(text):  # runs of blanks are split as a whole
-            return self._fresh(text)
-        known, out = self.known, []
-        first, *others = text.split(" ")
-        out.append(self._fresh(first) if first else b"")
-        for part in others:
-            ids = known.get(part)
-            if ids is None:
-                if len(known) >= self.remembered:
-                    known.clear()
-                ids = self._fresh(" " + part)
-                if len(part) < 64:
-                    known[part] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def _encoder(vocabulary: str) -> ByteEncoder:
+    """One for each worker process: building it takes as long as encoding a megabyte."""
+    return ByteEncoder(vocabulary)
 
 
 def pieces(text: Column, vocabulary: str, capacity: int, end_id: int = 0, keep_ids: bool = False) -> Column:
@@ -95,7 +78,7 @@ def pieces(text: Column, vocabulary: str, capacity: int, end_id: int = 0, keep_i
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encoder, out = ByteEncoder(shared.value), []
+        encoder, out = _encoder(shared.value), []
         for t in texts:
             ids = encoder.encode(t if isinstance(t, str) else "") + end
             n = len(ids) // 4

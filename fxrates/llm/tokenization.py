@@ -8,8 +8,8 @@ All arcs of a token lead to the same state, so a state is the list of tokens
 that may not follow, and each gadget adds one entry to one list.
 
 A word has exactly one accepted sequence, and so has every prefix of it.
-Encoding walks the word and looks up, at each position, the one arc that ends
-there.  Decoding emits the labels of the arcs.
+Encoding follows the arcs through the word and steps back from dead ends.
+Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,7 +55,11 @@ class BpeAutomaton:
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], end_of_word: str = ""):
         self.ids, self.end = vocab, end_of_word
         self.label = {i: t for t, i in vocab.items()}
-        self.longest = max(map(len, vocab), default=1)
+        #: Length of the longest token that begins with three given symbols.
+        self.reach: dict[str, int] = {}
+        for token in vocab:
+            spelled = token.removesuffix(end_of_word)
+            self.reach[spelled[:3]] = max(self.reach.get(spelled[:3], 0), len(spelled))
         # state: (token that may not follow, time of that gadget, state it was copied from)
         self.state: dict[int, tuple | None] = {}
         self.made: dict[int, tuple[int, int, int, tuple | None]] = {}
@@ -130,31 +136,38 @@ class BpeAutomaton:
         return made is None or self._has_arc(made[3], made[2], made[0])
 
     def encode_word(self, symbols: str) -> list[int]:
-        """Ids of one word, given as the symbols of its bytes."""
-        n, find, table = len(symbols), self.ids.get, self.table
+        """Ids of one word, given as the symbols of its bytes.
+
+        Takes the longest arc at each position.  A position without a way on is
+        left for good: only one sequence leads to it, so no other could help.
+        """
+        n, find, reach, table = len(symbols), self.ids.get, self.reach, self.table
         if len(table) > 1_000_000:
             table.clear()
-        last, begin = [START], [0]
-        for i in range(1, n + 1):
-            tail = self.end if i == n else ""
-            for j in range(i - 1, max(-1, i - 1 - self.longest), -1):
-                token = find(symbols[j:i] + tail if tail else symbols[j:i])
-                if token is not None:
-                    arc = last[j] << 32 | token
+        at, most, path, begin, dead = 0, n, [START], [], set()
+        while at < n:
+            last = path[-1]
+            for k in range(min(reach.get(symbols[at : at + 3], 2), most, n - at), 0, -1):
+                to = at + k
+                token = find(symbols[at:to] if to < n else symbols[at:] + self.end)
+                if token is not None and to not in dead:
+                    arc = last << 32 | token
                     there = table.get(arc)
                     if there is None:
-                        there = table[arc] = self.follows(last[j], token)
+                        there = table[arc] = self.follows(last, token)
                     if there:
-                        last.append(token)
-                        begin.append(j)
+                        path.append(token)
+                        begin.append(at)
+                        at, most = to, n
                         break
             else:
-                raise ValueError(f"no token ends at {i} in {symbols!r}")
-        out = []
-        while n:
-            out.append(last[n])
-            n = begin[n]
-        return out[::-1]
+                if not begin:
+                    raise ValueError(f"no token sequence spells {symbols!r}")
+                dead.add(at)
+                path.pop()
+                most = at - begin[-1] - 1
+                at = begin.pop()
+        return path[1:]
 
 
 class WordEncoder:
@@ -171,27 +184,33 @@ class WordEncoder:
         self.symbols = {b: s for b, s in enumerate(_symbol_of_byte()) if s != chr(b)}
         self.remembered = remembered
         self.known: dict[str, tuple[bytes, str]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[bytes, str]] = {}
+
+    def _emitted(self, ids: list[int]) -> tuple[bytes, str]:
+        return struct.pack(f"<{len(ids)}I", *ids), " ".join([self.label[i] for i in ids])
 
-    def _words(self, part: str) -> list[int]:
+    def _words(self, part: str) -> list[tuple[bytes, str]]:
         if not part.isascii():
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ")  # no final form when lower-cased
         out = []
         for word in WORD.findall(part.lower()):
-            ids = self.words.get(word)
-            if ids is None:
+            found = self.words.get(word)
+            if found is None:
                 if len(self.words) >= self.remembered:
                     self.words.clear()
                 symbols = word if word.isascii() else word.encode("utf-8", "replace").decode("latin-1")
-                ids = self.words[word] = self.automaton.encode_word(symbols.translate(self.symbols))
-            out += ids
+                found = self._emitted(self.automaton.encode_word(symbols.translate(self.symbols)))
+                self.words[word] = found
+            out.append(found)
         return out
 
     def _fresh(self, part: str) -> tuple[bytes, str]:
-        ids = []
+        found = []
         for piece in self.at_special.split(part) if self.at_special and "<|" in part else [part]:
-            ids += [self.special[piece]] if piece in self.special else self._words(piece)
-        return np.array(ids, "<u4").tobytes(), " ".join([self.label[i] for i in ids])
+            found += [self._emitted([self.special[piece]])] if piece in self.special else self._words(piece)
+        if len(found) == 1:
+            return found[0]
+        return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids as little-endian 32-bit numbers, and the labels they decode to, with blanks between."""
@@ -215,13 +234,19 @@ class WordEncoder:
         return " ".join([self.label[int(i)] for i in ids])
 
 
+@lru_cache(maxsize=2)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """One for each worker process, so that a word met in one batch is known in the next."""
+    return WordEncoder(vocabulary)
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """array<int> of token ids of a text column; null and empty texts have none."""
     shared = text_broadcast(vocabulary)
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared.value)
         return pd.Series([np.frombuffer(encoder.encode(t if isinstance(t, str) else "")[0], "<i4") for t in texts])
 
     return encoded(text)
@@ -233,7 +258,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def decoded(values: pd.Series) -> pd.Series:
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared.value)
         return pd.Series(["" if v is None else encoder.decode(v) for v in values], dtype="object")
 
     return decoded(ids)
@@ -245,7 +270,7 @@ def fingerprints(text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digested(texts: pd.Series) -> pd.DataFrame:
-        encoder, rows = WordEncoder(shared.value), []
+        encoder, rows = _encoder(shared.value), []
         for t in texts:
             ids, labels = encoder.encode(t if isinstance(t, str) else "")
             rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(labels.encode()).hexdigest()))
