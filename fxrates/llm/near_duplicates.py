@@ -7,10 +7,12 @@ With ``m`` entries in each collection there are ``m * m`` tables, but only
 ``2 * m`` entries need to be hashed, so the minhash work grows with the square
 root of the number of tables.
 
-Documents that meet in any table form a candidate group.  Every pair inside a
-group is then compared on the full shingle sets, block by block, so no link
-between candidates is missed and no block outgrows a task.  A block gives back
-only the links that join its documents together, never all pairs.
+Documents that meet in any table form a candidate group.  Groups are compared
+on the full shingle sets, in blocks that never outgrow a task.  A block gives
+back only the links that join its documents together, never all pairs.  A group
+of many blocks is dealt twice at random, which joins most of its near copies;
+only the documents left outside meet all others, so no component is missed and
+the work grows with the documents that are hard to place, not with all pairs.
 """
 
 from __future__ import annotations
@@ -117,22 +119,8 @@ def spanning_links(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]
     return out
 
 
-def verified_links(members: DataFrame, percent: int, width: int) -> DataFrame:
-    """(a, b) links that connect the documents of each group as all links of at least ``percent`` would.
-
-    ``members`` has (id, group_id, text).  Groups above BLOCK documents are
-    dealt into blocks and every two blocks meet in a task of their own.
-    """
-    sizes = materialize(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("size")), "group-sizes")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(sizes, "group_id")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "text", "group_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
+def links_in_cells(dealt: DataFrame, percent: int, width: int) -> DataFrame:
+    """(a, b) links that connect the documents of each cell (group_id, i, j) of ``dealt`` (id, text)."""
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows arrive sorted, so a cell of two blocks is complete when the next one starts."""
@@ -158,7 +146,56 @@ def verified_links(members: DataFrame, percent: int, width: int) -> DataFrame:
         yield links(cell)
 
     placed = dealt.repartition("group_id", "i", "j").sortWithinPartitions("group_id", "i", "j")
-    return placed.mapInPandas(compared, "a long, b long")
+    return placed.select("id", "text", "group_id", "i", "j").mapInPandas(compared, "a long, b long")
+
+
+def _block(blocks: Column, deal: int) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(deal)), blocks).cast("int")
+
+
+def _blocks(size: str) -> Column:
+    return F.ceil(F.col(size) / BLOCK).cast("int")
+
+
+def verified_links(texts: DataFrame, groups: DataFrame, percent: int, width: int) -> DataFrame:
+    """(a, b) links that connect the documents of each group as all links of at least ``percent`` would.
+
+    ``texts`` has (id, text) and ``groups`` (id, group_id); ``groups`` must be stored.
+    """
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    sized = materialize(groups.join(sizes, "group_id").withColumn("blocks", _blocks("size")), "sized-groups")
+    large = sized.where("blocks > 1")
+
+    def dealt(members: DataFrame, deal: int) -> DataFrame:
+        cells = members.select("id", "group_id", _block(F.col("blocks"), deal).alias("i"), F.lit(0).alias("j"))
+        return materialize(links_in_cells(texts.join(cells, "id"), percent, width), "links")
+
+    links = dealt(sized, 0)
+    if large.isEmpty():
+        return links
+    links = links.unionByName(dealt(large, 1))
+    return links.unionByName(links_in_cells(texts.join(outsiders(large, links), "id"), percent, width))
+
+
+def outsiders(large: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, group_id, i, j) cells in which all documents meet that ``links`` does not connect yet.
+
+    The largest component of a group needs no comparison within itself.  The
+    rest of the group fills the first blocks and meets every block.
+    """
+    found = large.join(connected_components(links), "id", "left")
+    labelled = materialize(found.select("id", "group_id", F.coalesce("component", "id").alias("component")), "labels")
+    counts = labelled.groupBy("group_id", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = counts.groupBy("group_id").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+    main = main.select("group_id", "main.*", (F.col("size") - F.col("main.n")).alias("n_rest")).where("n_rest > 0")
+    main = main.select("group_id", F.col("component").alias("main"), _blocks("n").alias("m"), _blocks("n_rest").alias("r"))
+    inside = F.col("component") == F.col("main")
+    own = F.when(inside, F.col("r") + _block(F.col("m"), 2)).otherwise(_block(F.col("r"), 2))
+    met = F.when(inside, F.col("r")).otherwise(F.col("r") + F.col("m"))
+    cells = labelled.join(main, "group_id").select(
+        "id", "group_id", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
+    )
+    return cells.select("id", "group_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_column: str = "doc_id") -> DataFrame:
@@ -179,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_colum
     first = materialize(some.groupBy("set_hash").agg(F.min("id").alias("first_id")), "distinct-texts")
     distinct = some.join(first.select(F.col("first_id").alias("id")), "id", "left_semi")
     groups = materialize(candidate_groups(distinct), "candidate-groups")
-    links = verified_links(texts.join(groups, "id"), percent, width)
+    links = verified_links(texts, groups, percent, width)
     merged = connected_components(links).select(F.col("id").alias("first_id"), "component")
     classes = materialize(first.join(merged, "first_id", "left"), "classes")
     return sketches.join(classes, "set_hash", "left").select(
