@@ -18,6 +18,7 @@ from fxrates.llm import (
     nearest_neighbours,
     packing,
     personal_data,
+    token_counts,
     tokenization,
     toxicity,
 )
@@ -56,6 +57,11 @@ def _vocabulary(name: str) -> str:
     return packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, read off flat token files."""
+    return token_counts.token_counts(read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into pieces of at most 2048 tokens and packed into sequences of that length."""
     docs = read(spark, data_dir, "documents")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fxrates.llm import chat_format, packing, tokenization
+from fxrates.llm import chat_format, packing, token_counts, tokenization
 
 TEXTS = [
     None,
@@ -76,6 +76,17 @@ def test_packed_documents_can_be_read_back(docs):
     assert all(len(s["ids"]) == 4 * s["length"] <= 4 * 64 for s in whole.values())
 
 
+@pytest.mark.parametrize("block_ids", [5, 1000])
+def test_token_counts_equal_the_library_for_any_block_size(docs, block_ids):
+    content, library = vocabulary("byte_bpe_50k.json")
+    library.encode_special_tokens = True
+    some = docs.where("length(text) < 1000 or text is null" if block_ids < 1000 else "true").coalesce(2)
+    rows = [(r["doc_id"], r["n_tokens"]) for r in token_counts.token_counts(some, content, block_ids).collect()]
+    want = [(r["doc_id"], len(library.encode(r["text"] or "", add_special_tokens=False).ids)) for r in some.collect()]
+    assert sorted(rows) == sorted(want)
+    assert token_counts.token_counts(docs.limit(0), content).count() == 0
+
+
 def test_packing_an_empty_table(docs):
     content, _ = vocabulary("byte_bpe_50k.json")
     assert packing.pack_documents(docs.limit(0), content).count() == 0
