@@ -30,7 +30,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
 #: A cue word, a sign that introduces a value, and the value.
-_CUE = re.compile(r"([^\W\d_][\w-]{1,30})(\s{0,2}[:=#]\s{0,2}[\"']?)([^\s\"'<>,;()\[\]{}]{6,200})")
+_CUE = re.compile(r"([^\W\d_][\w-]{1,30})(\s{0,2}[:=#]\s{0,2}[\"']?)([^\s\"'<>,;()\[\]{}]{6,}+)")
 #: Long and mixed, as only generated strings are.
 _IRREGULAR = re.compile(r"(?=[^0-9]*[0-9][^0-9]*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/=-]{16,}")
 
@@ -68,17 +68,25 @@ def _byte(part: str) -> bool:
 
 
 def cued(text: str, fixed: list[tuple[str, int, int]]) -> list[tuple[str, str, bool, int, int]]:
-    """(cue, string, is seed, start, end) of every string that a cue introduces."""
+    """(cue, string, is seed, start, end) of every string that a cue introduces.
+
+    What a string has before, between and after fixed formats follows as strings of their own.
+    """
     found = []
     if ":" in text or "=" in text or "#" in text:
         for m in _CUE.finditer(text):
             start, end = m.span(3)
             end -= len(m[3]) - len(m[3].rstrip(".:!?"))
             value = text[start:end]
-            known = any(a < end and start < b for _, a, b in fixed)
+            known = [(a, b) for _, a, b in fixed if a < end and start < b]
             if len(value) >= 6 and not value.startswith("//"):
-                seed = known or _IRREGULAR.fullmatch(value) is not None
-                found.append((f"{m[1].lower()}{m[2].strip()[:1]}", value, seed, start, end))
+                cue = f"{m[1].lower()}{m[2].strip()[:1]}"
+                found.append((cue, value, bool(known) or _IRREGULAR.fullmatch(value) is not None, start, end))
+                at = start
+                for a, b in sorted([*known, (end, end)]) if known else []:
+                    if a - at >= 6:
+                        found.append((cue, text[at:a], _IRREGULAR.fullmatch(text[at:a]) is not None, at, a))
+                    at = max(at, b)
     return found
 
 
