@@ -3,7 +3,8 @@
 ``run`` applies the stages to a folder's ``documents`` table.  Each stage is
 written as Parquet and read again by the next, so a failed run loses no
 finished stage's work to a lost executor.  All stages but the last return the
-columns of ``documents``.
+columns of ``documents``.  Every row is a document of its own, also if its
+``doc_id`` is null or repeats another one's.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from fxrates.llm.storage import materialize
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in ``_row``, stored so that it stays the same."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are like no language learned from ``lang``, or have no letter."""
     model = language_id.fit(docs)
@@ -36,17 +42,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs, percent=80, width=5)
-    kept = found.where("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last; of equal ids one row is kept.  Rows that are alike in
+    nothing but their id all stay.
+    """
+    docs = numbered(docs)
+    found = near_duplicates.near_duplicates(docs, percent=80, width=5, id_column="_row")
+    named = found.select(F.col("id").alias("_row"), "component_id").join(docs.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = named.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return docs.join(kept, "_row", "left_semi").select(COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind; texts without any stay as they are."""
-    found = personal_data.personal_data(docs).select("doc_id", F.concat("fixed", "learned").alias("_spans"))
+    docs = numbered(docs)
+    found = personal_data.personal_data(docs.select(F.col("_row").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("_row"), F.concat("fixed", "learned").alias("_spans"))
     touched = materialize(found.where(F.size("_spans") > 0), "redactions")
-    joined = docs.join(touched, "doc_id", "left")
+    joined = docs.join(touched, "_row", "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
         personal_data.redact(F.col("text"), F.col("_spans"))
     )
