@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import bisect
 import json
+import re
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -32,6 +33,11 @@ from pyspark.sql import Window
 
 from fxrates.llm.storage import materialize
 
+#: Blanks as the splitter knows them.
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]++")
+#: A longer run of them before other text may be more than the splitter can take.
+LONGEST_RUN = 50_000
+
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
@@ -54,14 +60,28 @@ class ByteEncoder:
         byte = _byte_of_symbol()
         ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.size = max(*ranks.values(), *special.values()) + 1
+        self.special = tuple(special)
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """Ids of a text; without ``special`` the names of special tokens in it are ordinary text."""
+        allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
+        # The last blank of a run belongs to the text that follows, so the text may be cut before it.
+        runs = _BLANKS.finditer(text) if len(text) > LONGEST_RUN else ()
+        ends = [m.end() for m in runs if m.end() - m.start() > LONGEST_RUN and m.end() < len(text)]
+        cuts = [end - 1 for end in ends if not (special and text.startswith(self.special, end))]
+        if not cuts:
+            return self.encoding.encode_to_numpy(text, **allowed)
+        parts = zip([0, *cuts], [*cuts, None], strict=True)
+        return np.concatenate([self.encoding.encode_to_numpy(text[a:b], **allowed) for a, b in parts])
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit numbers."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        return self.ids(text).astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> ByteEncoder:
+def encoder(vocabulary: str) -> ByteEncoder:
     """One for each worker process: building it takes as long as encoding a megabyte."""
     return ByteEncoder(vocabulary)
 
@@ -78,9 +98,9 @@ def pieces(text: Column, vocabulary: str, capacity: int, end_id: int = 0, keep_i
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encoder, out = _encoder(shared.value), []
+        own, out = encoder(shared.value), []
         for t in texts:
-            ids = encoder.encode(t if isinstance(t, str) else "") + end
+            ids = own.encode(t if isinstance(t, str) else "") + end
             n = len(ids) // 4
             bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
             out.append(

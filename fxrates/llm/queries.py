@@ -19,9 +19,11 @@ from fxrates.llm import (
     packing,
     personal_data,
     token_counts,
+    token_files,
     tokenization,
     toxicity,
 )
+from fxrates.session import new_work_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -62,6 +64,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_counts(read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
 
 
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum, read back from compressed token files."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), token_files.crc32_of(F.col("ids")).alias("ids_crc32")
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into pieces of at most 2048 tokens and packed into sequences of that length."""
     docs = read(spark, data_dir, "documents")

@@ -14,14 +14,13 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxrates.llm.packing import ByteEncoder, text_broadcast
+from fxrates.llm.packing import encoder, text_broadcast
 from fxrates.llm.storage import materialize
 from fxrates.session import new_work_dir
 
@@ -29,12 +28,6 @@ END = "<|endoftext|>"
 BLOCK_IDS = 1 << 21
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> ByteEncoder:
-    """One for each worker process: building it takes as long as encoding a megabyte."""
-    return ByteEncoder(vocabulary)
-
-
 def end_and_type(vocabulary: str) -> tuple[int, str]:
     """The end-of-document id, and the smallest number type that holds all ids."""
     spec = json.loads(vocabulary)
@@ -61,12 +54,12 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str) -> DataFram
     end, kind = end_and_type(vocabulary)
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, file, position = _encoder(shared.value).encoding, uuid.uuid4().int >> 65, 0
+        own, file, position = encoder(shared.value), uuid.uuid4().int >> 65, 0
         os.makedirs(folder, exist_ok=True)
         with open(os.path.join(folder, f"{file}.tokens"), "xb") as out:
             for rows in batches:
                 for text in rows["text"]:
-                    ids = encoding.encode_to_numpy(text if isinstance(text, str) else "", disallowed_special=())
+                    ids = own.ids(text if isinstance(text, str) else "", special=False)
                     out.write(np.append(ids, end).astype(kind).tobytes())
                 places = np.arange(position, position + len(rows))
                 position += len(rows)
