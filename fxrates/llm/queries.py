@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fxrates.llm import (
     embedding_duplicates,
     language_id,
+    lexical_search,
     near_duplicates,
     nearest_neighbours,
     packing,
@@ -108,6 +109,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for every benchmark text."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and spans of personal data in every document."""
     found = personal_data.personal_data(read(spark, data_dir, "documents"))
