@@ -34,7 +34,8 @@ from pyspark.sql import Window
 from fxrates.llm.storage import materialize
 
 #: Blanks as the splitter knows them.
-_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]++")
+BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_RUNS = re.compile(f"[{BLANKS}]++")
 #: A longer run of them before other text may be more than the splitter can take.
 LONGEST_RUN = 50_000
 
@@ -42,7 +43,7 @@ LONGEST_RUN = 50_000
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """The printable characters that stand for bytes in a byte-level vocabulary file."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -57,7 +58,7 @@ class ByteEncoder:
 
         spec = json.loads(vocabulary)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        byte = _byte_of_symbol()
+        byte = byte_of_symbol()
         ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.size = max(*ranks.values(), *special.values()) + 1
@@ -67,7 +68,7 @@ class ByteEncoder:
         """Ids of a text; without ``special`` the names of special tokens in it are ordinary text."""
         allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
         # The last blank of a run belongs to the text that follows, so the text may be cut before it.
-        runs = _BLANKS.finditer(text) if len(text) > LONGEST_RUN else ()
+        runs = _RUNS.finditer(text) if len(text) > LONGEST_RUN else ()
         ends = [m.end() for m in runs if m.end() - m.start() > LONGEST_RUN and m.end() < len(text)]
         cuts = [end - 1 for end in ends if not (special and text.startswith(self.special, end))]
         if not cuts:

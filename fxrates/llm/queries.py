@@ -19,6 +19,7 @@ from fxrates.llm import (
     nearest_neighbours,
     packing,
     personal_data,
+    token_alignment,
     token_counts,
     token_files,
     tokenization,
@@ -74,6 +75,13 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of every document line up under a byte-level and a sentencepiece tokenizer."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_tokenizers(read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), pieces)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into pieces of at most 2048 tokens and packed into sequences of that length."""
     docs = read(spark, data_dir, "documents")
