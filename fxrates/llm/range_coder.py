@@ -19,7 +19,7 @@ import zlib
 import numpy as np
 
 MAGIC = 0x31534449
-LANES, STEPS = 4096, 512
+LANES, STEPS = 4096, 256
 #: Total of the order-0 counts, and how many times that total a prediction may weigh.
 COUNTED, MOST = 1 << 20, 60
 CONTEXTS = 1 << 18

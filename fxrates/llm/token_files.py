@@ -21,7 +21,7 @@ from fxrates.llm.packing import encoder, text_broadcast
 from fxrates.llm.range_coder import decode_block, encode_block
 
 #: A block ends with the document that fills it.
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0, block_ids: int = BLOCK_IDS) -> None:
