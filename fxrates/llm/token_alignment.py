@@ -1,8 +1,5 @@
 """Alignment of two tokenizers over a corpus: which tokens end together, and how often.
 
-Both tokenizers break a text before every run of blanks.  The parts in between
-repeat all the time, so each is encoded and aligned once and then looked up.
-
 Tokens that end together make a pair.  How often a pair occurs in the corpus is
 counted outside memory: every task sorts its pair-document records by the second
 tokenizer's id, deals them to partitions by the low bits of that id, and stores
@@ -17,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -28,12 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxrates.llm.packing import BLANKS, byte_of_symbol, encoder
+from fxrates.llm.packing import encoder
 from fxrates.llm.storage import materialize
 
 RADIX = 64
-#: Aligned parts that a worker keeps.
-KEPT_PARTS = 400_000
+#: Characters that are encoded and aligned at once.
+CHUNK = 1 << 20
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -61,18 +57,16 @@ def _unpacked(block: bytes, n_columns: int) -> list[np.ndarray]:
 
 
 class Aligner:
-    """Aligned parts of texts, numbered as they are met."""
+    """Both tokenizers, and the bytes that each of their ids stands for."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         import sentencepiece
 
         self.bytes = encoder(byte_vocabulary)
-        byte = byte_of_symbol()
-        spec = json.loads(byte_vocabulary)
+        special = {t["id"] for t in json.loads(byte_vocabulary)["added_tokens"]}
         self.size_a = np.zeros(self.bytes.size, np.int64)
-        special = {t["id"] for t in spec["added_tokens"]}
-        for token, i in spec["model"]["vocab"].items():
-            self.size_a[i] = len(token.encode()) if i in special else len([byte[c] for c in token])
+        for token, i in json.loads(byte_vocabulary)["model"]["vocab"].items():
+            self.size_a[i] = 0 if i in special else len(token)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.piece_bytes = [
@@ -80,69 +74,49 @@ class Aligner:
             for i, p in enumerate(names)
         ]
         self.size_b = np.array([len(p) for p in self.piece_bytes])
-        # Blanks that pieces hold behind other characters do not separate parts.
-        inner = {c for p in names for c in re.findall(rf"(?<=[^{BLANKS}])[{BLANKS}]", p.replace("▁", " "))}
-        glue = "".join(map(re.escape, sorted(inner))) or r"\Z"
-        self.part = re.compile(rf"[{BLANKS}]*+[^{BLANKS}]++(?:[{glue}][{BLANKS}]*+[^{BLANKS}]*+)*+|[{BLANKS}]++")
-        self.lead = len(self.pieces.encode("a"))
-        self.clear()
-
-    def clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.facts = np.zeros((0, 5), np.int64)  # ids of each side, groups, place of the pairs, whether both sides give the text
-        self.pairs = np.zeros(0, np.int64)
-
-    def _add(self, parts: list[str]) -> None:
-        """Align new parts, all at once."""
-        a = [self.bytes.ids(p, special=False) for p in parts]
-        # The pieces of a leading letter keep the model from putting a blank before the part.
-        b = [np.array(ids[self.lead :], np.int64) for ids in self.pieces.encode(["a" + p for p in parts], num_threads=1)]
-        facts, pairs, at = [], [], len(self.pairs)
-        for part, one, two in zip(parts, a, b, strict=True):
-            one = one.astype(np.int64)
-            ends_a, ends_b = np.cumsum(self.size_a[one]), np.cumsum(self.size_b[two])
-            same = b"".join([self.piece_bytes[i] for i in two]) == part.encode("utf-8", "surrogatepass")
-            if len(one) == 1 or len(two) == 1:
-                left, right = np.array([len(one) - 1]), np.array([len(two) - 1])
-            else:
-                _, left, right = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-            x, y, i, j, text = one.tolist(), two.tolist(), 0, 0, []
-            for k, m in zip((left + 1).tolist(), (right + 1).tolist(), strict=True):
-                text.append(f"{','.join(map(str, x[i:k]))}|{','.join(map(str, y[j:m]))}")
-                i, j = k, m
-            self.number[part] = len(self.groups)
-            self.groups.append(";".join(text))
-            facts.append((len(one), len(two), len(text), at, same))
-            if same:
-                pairs.append(two[right] << 32 | one[left])
-                at += len(text)
-        self.facts = np.concatenate([self.facts, np.array(facts, np.int64)])
-        self.pairs = np.concatenate([self.pairs, *pairs])
-
-    def align(self, texts: list[str | None]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-        """(n_a, n_b, n_groups, groups digest) of each text; then every pair and the text it is in."""
-        if len(self.number) > KEPT_PARTS:
-            self.clear()
-        found = [self.part.findall(f" {t}") if t else [] for t in texts]
-        if new := list({p for parts in found for p in parts if p not in self.number}):
-            self._add(new)
-        rows, use = [], []
-        for parts in found:
-            own = np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts))
-            facts = self.facts[own]
-            if len(own) and facts[:, 4].all():
-                text = ";".join([self.groups[i] for i in own])
-                rows.append((*facts[:, :3].sum(axis=0).tolist(), hashlib.sha256(text.encode()).hexdigest()))
-            else:
-                own = own[:0]
-                rows.append((0, 0, 0, ""))
-            use.append(own)
-        which = np.concatenate(use)
-        n = self.facts[which, 2]
-        text = np.repeat(np.repeat(np.arange(len(texts)), [len(x) for x in use]), n)
-        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        return rows, self.pairs[np.repeat(self.facts[which, 3], n) + step], text
+        self.n_ids = max(len(self.size_a), len(names))
+        self.written = np.array([f"{i}{sign}" for sign in ",|;" for i in range(self.n_ids)], object)
+
+    def align(self, texts: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+        """(n_a, n_b, n_groups, groups digest) of each text; then every pair and the number of its text."""
+        two = self.pieces.encode(texts, num_threads=1)
+        whole = [bool(t) and b"".join([self.piece_bytes[i] for i in ids]) == f" {t}".encode() for t, ids in zip(texts, two, strict=True)]
+        two = [ids if ok else [] for ids, ok in zip(two, whole, strict=True)]
+        one = [self.bytes.ids(f" {t}", special=False) if ok else [] for t, ok in zip(texts, whole, strict=True)]
+        n_a, n_b = (np.array([len(ids) for ids in side]) for side in (one, two))
+        a, b = (np.concatenate([*side, []]).astype(np.int64) for side in (one, two))
+
+        # Both sides give the same bytes, so their ends can be compared over all texts at once.
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        there = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 1), bool)
+        there[0, ends_a] = there[1, ends_b] = True
+        last_a, last_b = there[1, ends_a], there[0, ends_b]
+        left, right = np.flatnonzero(last_a), np.flatnonzero(last_b)
+
+        # In a group the ids of the first side stand before those of the second.
+        before = np.concatenate(([0], right + 1))[np.cumsum(last_a) - last_a]
+        behind = (left + 1)[np.cumsum(last_b) - last_b]
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before] = a + self.n_ids * last_a
+        order[np.arange(len(b)) + behind] = b + 2 * self.n_ids * last_b
+        text = np.repeat(np.arange(len(texts)), n_a)[left]
+        n_groups = np.bincount(text, minlength=len(texts))
+        ends, digests = np.cumsum(n_a + n_b), []
+        for n, end in zip(n_a + n_b, ends, strict=True):
+            groups = "".join(self.written[order[end - n : end]])[:-1]
+            digests.append(hashlib.sha256(groups.encode()).hexdigest() if n else "")
+        rows = list(zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), digests, strict=True))
+        return rows, b[right] << 32 | a[left], text
+
+
+def chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of about ``CHUNK`` characters, with the number of the first."""
+    start, size = 0, 0
+    for i, t in enumerate(texts):
+        size += len(t)
+        if size >= CHUNK or i + 1 == len(texts):
+            yield start, texts[start : i + 1]
+            start, size = i + 1, 0
 
 
 @lru_cache(maxsize=1)
@@ -161,7 +135,13 @@ def write_runs(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> Dat
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, run = _aligner(*shared.value), TaskContext.get().partitionId() << 32
         for rows in batches:
-            found, pairs, text = own.align([t if isinstance(t, str) else None for t in rows["text"]])
+            found, pairs, text = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for first, some in chunks([t if isinstance(t, str) else "" for t in rows["text"]]):
+                aligned = own.align(some)
+                found += aligned[0]
+                pairs.append(aligned[1])
+                text.append(aligned[2] + first)
+            pairs, text = np.concatenate(pairs), np.concatenate(text)
             table = pd.DataFrame(found, columns=["n_a", "n_b", "n_groups", "groups_sha256"])
             yield table.assign(
                 run=run, at=np.arange(len(rows)), doc_id=rows["doc_id"].to_numpy(), radix=None, pairs=None, records=None
