@@ -30,6 +30,8 @@ from fxrates.llm.storage import materialize
 RADIX = 64
 #: Characters that are encoded and aligned at once.
 CHUNK = 1 << 20
+#: A run is closed once it holds so many pairs.
+RUN_PAIRS = 1 << 20
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -124,6 +126,23 @@ def _aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_vocabulary, piece_model)
 
 
+def run_parts(pairs: np.ndarray, text: np.ndarray) -> pd.DataFrame:
+    """The pair-document records of one run by the low bits of the second id, in side-major order."""
+    order = np.lexsort((text, pairs, (pairs >> 32) % RADIX))
+    pairs, text = pairs[order], text[order]
+    new = np.flatnonzero(np.concatenate(([True], (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])))[: len(pairs)])
+    times, pairs, text = np.diff(np.append(new, len(pairs))), pairs[new], text[new]
+    cuts = np.searchsorted((pairs >> 32) % RADIX, np.arange(RADIX + 1))
+    out = []
+    for radix, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if a < b:
+            keys, start = np.unique(pairs[a:b], return_index=True)
+            totals = np.add.reduceat(times[a:b], start)
+            which = np.repeat(np.arange(len(keys)), np.diff(np.append(start, b - a)))
+            out.append((radix, _packed(keys, totals), _packed(which, text[a:b], times[a:b])))
+    return pd.DataFrame(out, columns=["radix", "pairs", "records"])
+
+
 RUNS = "run long, at int, doc_id {}, n_a long, n_b long, n_groups long, groups_sha256 string, radix int, pairs binary, records binary"
 
 
@@ -135,33 +154,19 @@ def write_runs(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> Dat
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, run = _aligner(*shared.value), TaskContext.get().partitionId() << 32
         for rows in batches:
-            found, pairs, text = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            names, done, waiting = rows["doc_id"].to_numpy(), 0, []
             for first, some in chunks([t if isinstance(t, str) else "" for t in rows["text"]]):
-                aligned = own.align(some)
-                found += aligned[0]
-                pairs.append(aligned[1])
-                text.append(aligned[2] + first)
-            pairs, text = np.concatenate(pairs), np.concatenate(text)
-            table = pd.DataFrame(found, columns=["n_a", "n_b", "n_groups", "groups_sha256"])
-            yield table.assign(
-                run=run, at=np.arange(len(rows)), doc_id=rows["doc_id"].to_numpy(), radix=None, pairs=None, records=None
-            )
-            # Side-major order: by the second id, then the first, then the document.
-            order = np.lexsort((text, pairs, (pairs >> 32) % RADIX))
-            pairs, text = pairs[order], text[order]
-            new = np.flatnonzero(np.concatenate(([True], (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])))[: len(pairs)])
-            times, pairs, text = np.diff(np.append(new, len(pairs))), pairs[new], text[new]
-            cuts = np.searchsorted((pairs >> 32) % RADIX, np.arange(RADIX + 1))
-            out = []
-            for radix, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                if a < b:
-                    keys, start = np.unique(pairs[a:b], return_index=True)
-                    totals = np.add.reduceat(times[a:b], start)
-                    which = np.repeat(np.arange(len(keys)), np.diff(np.append(start, b - a)))
-                    out.append((run, radix, _packed(keys, totals), _packed(which, text[a:b], times[a:b])))
-            parts = pd.DataFrame(out, columns=["run", "radix", "pairs", "records"])
-            yield parts.assign(at=None, doc_id=None, n_a=None, n_b=None, n_groups=None, groups_sha256=None)
-            run += 1
+                found, pairs, text = own.align(some)
+                waiting.append((found, pairs, text + first - done))
+                end = first + len(some)
+                if end == len(rows) or sum(len(x[1]) for x in waiting) >= RUN_PAIRS:
+                    table = pd.DataFrame([x for w in waiting for x in w[0]], columns=["n_a", "n_b", "n_groups", "groups_sha256"])
+                    yield table.assign(
+                        run=run, at=np.arange(end - done), doc_id=names[done:end], radix=None, pairs=None, records=None
+                    )
+                    parts = run_parts(*(np.concatenate([w[i] for w in waiting]) for i in (1, 2)))
+                    yield parts.assign(run=run, at=None, doc_id=None, n_a=None, n_b=None, n_groups=None, groups_sha256=None)
+                    run, done, waiting = run + 1, end, []
 
     return materialize(docs.select("doc_id", "text").mapInPandas(runs, RUNS.format(kind)), "alignment-runs")
 

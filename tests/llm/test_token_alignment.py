@@ -59,7 +59,9 @@ def expected(texts):
     return rows
 
 
-def test_alignment_equals_whole_texts(spark):
+def test_alignment_equals_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "CHUNK", 2000)
+    monkeypatch.setattr(token_alignment, "RUN_PAIRS", 3000)
     rng = np.random.default_rng(4)
     signs = [*"aabcdeiost AB.,'!0123\n\t\r  　\x1c\x85", "é", "中", "😀", "▁", "\r\n", "  ", " the", "ing", "</s>", "<|endoftext|>", "<0x0A>"]
     odds = np.array([0.02 if s == "▁" else 1 for s in signs])
