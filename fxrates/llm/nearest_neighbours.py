@@ -85,8 +85,9 @@ def nearest(
     """(query_id, rank, id, score): the ``k`` largest inner products of each query, other rows only.
 
     Equal scores are ordered by id.  Vectors that are null, empty, zero or hold
-    null or non-finite components take no part.  With fewer than ``k``
-    candidates all that are found come back; an empty table gives no rows.
+    null or non-finite components take no part.  Queries whose buckets hold
+    fewer than ``k`` others are searched again in all buckets, so with fewer than
+    ``k`` candidates all come back; an empty table gives no rows.
     The number of probes is set on up to 8000 candidates and 200 queries.
     """
     rows = materialize(vectors_of(candidates, id_column, vector_column), "candidates")
@@ -104,9 +105,26 @@ def nearest(
     axes = 2 * (1 << max(width - 1, 0).bit_length())
     probes = min(enough_probes(sample, asking, k + 1, recall), axes) if len(sample) and len(asking) else axes
 
+    found = materialize(_scored(rows, asked, sizes["n"], wide["n"], width, probes, k), "neighbours")
+    if probes < axes:
+        enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, sizes["n"] - 1)).select("query_id")
+        short = materialize(asked.join(enough, F.col("id") == F.col("query_id"), "left_anti"), "short-queries")
+        n = short.count()
+        if n:
+            again = _scored(rows, short, sizes["n"], n, width, axes, k)
+            found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(again)
+    top = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, k)
+    ranked = found.groupBy("query_id").agg(top.alias("top")).select("query_id", F.posexplode("top").alias("at", "x"))
+    return ranked.select(
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("x.id").alias("id"), (-F.col("x.far")).alias("score")
+    )
+
+
+def _scored(rows: DataFrame, asked: DataFrame, n: int, n_asked: int, width: int, probes: int, k: int) -> DataFrame:
+    """(query_id, id, score) of the best ``k`` and some more of the candidates that share a bucket with each query."""
     # Buckets and their queries are dealt into cells of bounded size.
-    parts = max(1, -(-sizes["n"] // (BUCKET_ROWS * 8)))
-    turns = max(1, -(-wide["n"] // QUERY_ROWS))
+    parts = max(1, -(-n // (BUCKET_ROWS * 8)))
+    turns = max(1, -(-n_asked // QUERY_ROWS))
 
     def dealt(table: DataFrame, probes: int, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         found = table.withColumn("bucket", F.explode(buckets(F.col("v"), width, probes)))
@@ -136,9 +154,4 @@ def nearest(
     keys = ["bucket", "part", "turn"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(best, "query_id long, id long, score double")
     # The same neighbour may come from several tables; its score may then differ in the last bits.
-    distinct = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    top = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, k)
-    ranked = distinct.groupBy("query_id").agg(top.alias("top")).select("query_id", F.posexplode("top").alias("at", "x"))
-    return ranked.select(
-        "query_id", (F.col("at") + 1).alias("rank"), F.col("x.id").alias("id"), (-F.col("x.far")).alias("score")
-    )
+    return found.groupBy("query_id", "id").agg(F.max("score").alias("score"))

@@ -13,6 +13,7 @@ for a few rounds, and the cues that end up trusted mark whatever they introduce.
 from __future__ import annotations
 
 import re
+import string
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,8 @@ from fxrates.llm.storage import materialize
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "identifier"
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -43,11 +45,26 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def emails(text: str) -> list[tuple[int, int]]:
+    """(start, end) of e-mail addresses, each found from its @ outwards, so that long words cost no more than others."""
+    found, free = [], 0
+    for m in _DOMAIN.finditer(text):
+        # Neither a part of the address before nor an earlier @ belongs to this one.
+        before = text[max(free, text.rfind("@", free, m.start()) + 1) : m.start()]
+        name = len(before) - len(before.rstrip(_MAILBOX))
+        if name:
+            found.append((m.start() - name, m.end()))
+            free = m.end()
+        else:
+            free = m.start() + 1
+    return found
+
+
 def fixed_formats(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all matches, kinds in the order of KINDS; kinds may overlap each other."""
     found = []
     if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+        found += [("email", *span) for span in emails(text)]
     if _DIGIT.search(text):
         if "." in text:
             found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_byte(p) for p in m[0].split("."))]
@@ -136,21 +153,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
     ``fixed`` holds the spans of the fixed formats; ``learned`` those after
     trusted cues that touch no fixed one, by start.  Offsets count characters,
     ends are exclusive.  Null and empty texts and texts without personal data
-    have empty lists; an empty table gives no rows.
+    have empty lists; an empty table gives no rows.  Rows that repeat a doc_id
+    or have none are searched each on its own.
     """
     scanned = docs.select("doc_id", scan(F.col("text")).alias("s")).select("doc_id", "s.*")
+    scanned = scanned.withColumn("_row", F.monotonically_increasing_id())
     found = materialize(scanned, "personal-data")
-    strings = found.where(F.size("cued") > 0).select("doc_id", "fixed", F.explode("cued").alias("c"))
+    strings = found.where(F.size("cued") > 0).select("_row", "fixed", F.explode("cued").alias("c"))
     cues = trusted_cues(strings.select("c.cue", "c.value", "c.seed"))
     touches = F.exists("fixed", lambda x: (x["start"] < F.col("c.end")) & (x["end"] > F.col("c.start")))
-    fresh = strings.where(~touches).select("doc_id", "c.cue", "c.start", "c.end").join(materialize(cues, "cues"), "cue")
+    fresh = strings.where(~touches).select("_row", "c.cue", "c.start", "c.end").join(materialize(cues, "cues"), "cue")
     span = F.struct("start", "end")
-    by_doc = fresh.groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("spans"))
+    by_doc = fresh.groupBy("_row").agg(F.array_sort(F.collect_set(span)).alias("spans"))
     learned = F.transform(
         F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")),
         lambda x: F.struct(F.lit(LEARNED).alias("kind"), x["start"].alias("start"), x["end"].alias("end")),
     )
-    return found.select("doc_id", "fixed").join(by_doc, "doc_id", "left").select("doc_id", "fixed", learned.alias("learned"))
+    return found.select("_row", "doc_id", "fixed").join(by_doc, "_row", "left").select("doc_id", "fixed", learned.alias("learned"))
 
 
 def joined(spans: Column) -> Column:

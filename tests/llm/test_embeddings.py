@@ -61,3 +61,13 @@ def test_empty_and_tiny_tables(table):
     assert nearest_neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
     few = table.where("vec_id < 3")
     assert nearest_neighbours.nearest(few, few, k=20).count() == 6
+
+
+@pytest.mark.parametrize("n", [2, 15, 21])
+def test_queries_get_all_neighbours_of_small_tables(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 64))
+    few = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = nearest_neighbours.nearest(few, few, k=20, recall=0.5).collect()
+    found = {q: [r["id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == q] for q in range(n)}
+    for q in range(n):
+        assert found[q] == [int(i) for i in np.argsort(-(x @ x[q]), kind="stable") if i != q][:20]
