@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxrates.operators import marts, quality
@@ -37,15 +37,16 @@ from fxrates.operators.payloads import (
 )
 from fxrates.operators.requests import AS_OF, validate_date_range
 from fxrates.schemas import DAILY_RESPONSES, RANGE_RESPONSES, RATE_COLUMNS, RATES
+from fxrates.session import write_once
 from fxrates.sinks import archive
 from fxrates.sinks.tables import (
     append_load,
+    append_unseen,
     new_load_id,
-    overwrite_table,
     quarantine_or_fail,
     read_load,
-    write_rates_table,
 )
+from fxrates.sinks.versions import read_version, replace_table
 from fxrates.sources.tables import scan_rates_table
 
 STAGING_VIEW = "stg_exchange_rates"
@@ -124,15 +125,15 @@ def refresh_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     Returns the daily mart as written.
     """
     staged = marts.publish_staging_view(spark, STAGING_VIEW, *wh.table_paths)
-    overwrite_table(marts.rates_moving_avg(staged), f"{wh.marts}/exchange_rates_daily")
-    overwrite_table(marts.rates_by_currency(staged), f"{wh.marts}/exchange_rates_by_currency")
-    return spark.read.parquet(f"{wh.marts}/exchange_rates_daily").select(*marts.MOVING_AVG_COLUMNS)
+    replace_table(marts.rates_moving_avg(staged), f"{wh.marts}/exchange_rates_daily")
+    replace_table(marts.rates_by_currency(staged), f"{wh.marts}/exchange_rates_by_currency")
+    return read_version(spark, f"{wh.marts}/exchange_rates_daily").select(*marts.MOVING_AVG_COLUMNS)
 
 
 def run_quality_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The daily test step: write and return the rule violation counts."""
-    overwrite_table(quality.data_quality_checks(wh.rates(spark)), f"{wh.marts}/data_quality_checks")
-    return spark.read.parquet(f"{wh.marts}/data_quality_checks")
+    replace_table(quality.data_quality_checks(wh.rates(spark)), f"{wh.marts}/data_quality_checks")
+    return read_version(spark, f"{wh.marts}/data_quality_checks")
 
 
 def tested_marts_job(spark: SparkSession, wh: Warehouse, fail: bool = True) -> DataFrame:
@@ -143,8 +144,8 @@ def tested_marts_job(spark: SparkSession, wh: Warehouse, fail: bool = True) -> D
     """
     refresh_marts(spark, wh)
     path = f"{wh.marts}/failing_records"
-    overwrite_table(quality.failing_records(wh.rates(spark)), path)
-    found = spark.read.parquet(path)
+    replace_table(quality.failing_records(wh.rates(spark)), path)
+    found = read_version(spark, path)
     if fail:
         first = found.select("check_name").take(1)
         if first:
@@ -204,15 +205,14 @@ def _append_unseen(
     spark: SparkSession, accepted: DataFrame, prefer: Sequence[str], wh: Warehouse, prefix: str, key: Sequence[str]
 ) -> str:
     """Append one row per unseen key and report rows built, stored keys met and rows inserted."""
-    stored = wh.rates(spark)
+    accepted = write_once(accepted, "accepted")
     rows_built = accepted.count()
-    existing_keys = distinct_existing_keys(stored, distinct_batch_dates(accepted), key).count()
-    new_rows = anti_join_existing(dedupe_incoming(accepted, prefer, key), stored, key)
+    existing_keys = distinct_existing_keys(wh.rates(spark), distinct_batch_dates(accepted), key).count()
+    incoming = dedupe_incoming(accepted, prefer, key)
     load_id = new_load_id(prefix)
-    observed = Observation(prefix)
-    append_load(new_rows.observe(observed, F.count(F.lit(1)).alias("rows_inserted")), wh.append_root, load_id)
+    append_unseen(spark, wh.append_root, load_id, lambda: anti_join_existing(incoming, wh.rates(spark), key))
     report = spark.createDataFrame(
-        [(load_id, rows_built, existing_keys, observed.get.get("rows_inserted", 0))],
+        [(load_id, rows_built, existing_keys, inserted_rows(spark, wh, load_id).count())],
         "load_id string, rows_built bigint, existing_keys bigint, rows_inserted bigint",
     )
     report.write.mode("append").parquet(f"{wh.marts}/load_reports")
@@ -288,8 +288,8 @@ def rebuild_rates_from_archive(
         *RATE_COLUMNS, F.col("start_date").alias("payload_date")
     )
     best = keep_one_per_key(daily.unionByName(ranged), key, ("payload_date", "rate", "base_currency"))
-    write_rates_table(best, out_path)
-    return scan_rates_table(spark, out_path)
+    replace_table(best.select(*RATE_COLUMNS), out_path)
+    return read_version(spark, out_path, RATES)
 
 
 def inserted_rows(spark: SparkSession, wh: Warehouse, load_id: str) -> DataFrame:

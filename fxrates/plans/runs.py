@@ -29,8 +29,9 @@ from fxrates.plans import jobs
 from fxrates.schemas import RATE_COLUMNS
 from fxrates.session import new_work_dir, write_once
 from fxrates.sinks import archive, tables
-from fxrates.sinks.current_rates import read_current_rates, upsert_current_rates
-from fxrates.sinks.tables import append_load, new_load_id, write_quarantine
+from fxrates.sinks.current_rates import CURRENT_RATES, compact_current_rates, read_current_rates, upsert_current_rates
+from fxrates.sinks.tables import append_load, append_unseen, new_load_id, write_quarantine
+from fxrates.sinks.versions import add_to_table, read_version, remove_superseded, replace_table
 from fxrates.sources import csv_upload
 from fxrates.sources.tables import read_rates, read_table, table_path
 from fxrates.streaming import loads, monitors
@@ -314,8 +315,8 @@ def append_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "append-new-rates")
     incoming = write_once(loading.dedupe_incoming(_accepted_range(spark, data_dir)), "incoming")
-    new_rows = loading.anti_join_existing(incoming, wh.rates(spark))
-    append_load(new_rows, wh.append_root, new_load_id("backfill"))
+    unseen = lambda: loading.anti_join_existing(incoming, wh.rates(spark))
+    append_unseen(spark, wh.append_root, new_load_id("backfill"), unseen)
     return wh.rates(spark)
 
 
@@ -354,6 +355,25 @@ def archive_raw_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_range_archive(spark, f"{root}/raw")
 
 
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive to which every valid response was added, after its compaction."""
+    path = f"{new_work_dir(spark, 'archive-compaction')}/raw"
+    add_to_table(archive.valid_daily_objects(_daily(spark, data_dir)), path, ["ds"])
+    kept = archive.compact_daily_archive(spark, path)
+    remove_superseded(spark, path)
+    return kept
+
+
+def current_rates_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A current-rates table to which every accepted daily rate was added, after its compaction."""
+    path = f"{new_work_dir(spark, 'current-rates-compaction')}/current"
+    rates = loading.accepted_daily_rows(_daily(spark, data_dir)).withColumnRenamed("date", "last_date")
+    add_to_table(rates.select(*CURRENT_RATES.names), path)
+    kept = compact_current_rates(spark, path)
+    remove_superseded(spark, path)
+    return kept
+
+
 # -- manual CSV uploads -------------------------------------------------------------
 
 def csv_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,8 +500,8 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency summary mart written as a table (replacing it whole) and read back in display order."""
     out = f"{new_work_dir(spark, 'summary-mart')}/exchange_rates_by_currency"
-    tables.overwrite_table(marts.rates_by_currency(read_rates(spark, data_dir)), out)
-    return marts.sort_by_avg_rate_desc(spark.read.parquet(out).select(*marts.SUMMARY_COLUMNS))
+    replace_table(marts.rates_by_currency(read_rates(spark, data_dir)), out)
+    return marts.sort_by_avg_rate_desc(read_version(spark, out).select(*marts.SUMMARY_COLUMNS))
 
 
 # -- load log -------------------------------------------------------------------------

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
-from fxrates.sources.tables import read_if_written
+from fxrates.session import write_once
+from fxrates.sinks.versions import add_to_table, compact_table, read_version
 
 CURRENT_RATES = StructType(
     [
@@ -38,9 +39,22 @@ def _best_per_series(rows: DataFrame) -> DataFrame:
 
 def upsert_current_rates(rows: DataFrame, path: str) -> None:
     """Merge rows shaped like the table into it."""
-    _best_per_series(rows).write.mode("append").parquet(path)
+    add_to_table(_best_per_series(rows), path)
 
 
 def read_current_rates(spark: SparkSession, path: str) -> DataFrame:
     """One row per series; a table not written yet is empty."""
-    return _best_per_series(read_if_written(spark, path, CURRENT_RATES))
+    return _best_per_series(read_version(spark, path, CURRENT_RATES))
+
+
+def compact_current_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Keep the best row of each series; reads give the same before and after.
+
+    Returns the rows kept, and ``n_removed``, how many different others of the series went.
+    """
+    before, after = compact_table(spark, path, CURRENT_RATES, _best_per_series)
+    series = ["base_currency", "target_currency"]
+    entries = read_version(spark, path, CURRENT_RATES, before).distinct().groupBy(*series)
+    counts = entries.agg((F.count(F.lit(1)) - 1).alias("n_removed"))
+    kept = _best_per_series(read_version(spark, path, CURRENT_RATES, after))
+    return write_once(kept.join(counts, series).select(*CURRENT_RATES.names, "n_removed"), "compacted-rates")

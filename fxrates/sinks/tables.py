@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fxrates.functions.dates import period_start
 from fxrates.schemas import RATE_COLUMNS, RATES
+from fxrates.sinks.versions import Version, latest, move_folder, publish, read_version, replace_table
 from fxrates.sources.tables import read_if_written, scan_rates_table
 
 # Upper bound on the rows of one file written by a load.
@@ -38,6 +40,28 @@ def append_load(rows: DataFrame, append_root: str, load_id: str, max_records_per
     return out
 
 
+def append_unseen(spark: SparkSession, append_root: str, load_id: str, unseen: Callable[[], DataFrame]) -> None:
+    """Append what ``unseen`` finds missing in the table, as one load, whatever other loads do meanwhile.
+
+    ``unseen`` compares with the table as it is when called.  A load first writes
+    its rows out of sight, then claims the next place in the table's order, and
+    only then shows them.  One that finds its place taken looks again.
+    """
+    hidden = f"{append_root}/_loads"
+
+    def show(version: Version) -> None:
+        for name in version.folders:  # also for a load that broke off after its claim
+            move_folder(spark, f"{hidden}/{name}", f"{append_root}/{name}")
+
+    while True:
+        before = latest(spark, append_root)
+        show(before)
+        name = append_load(unseen(), hidden, load_id).rsplit("/", 1)[1]
+        if publish(spark, append_root, before, [name]):
+            show(Version(before.number + 1, (name,)))
+            return
+
+
 def read_load(spark: SparkSession, append_root: str, load_id: str) -> DataFrame:
     """The rows one load appended (empty when it appended nothing)."""
     return scan_rates_table(spark, load_path(append_root, load_id))
@@ -67,11 +91,6 @@ def quarantine_or_fail(rejected: DataFrame, path: str, quarantine: bool, what: s
         fail_on_rejects(rejected, what)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a table's whole contents (the marts are rebuilt in full)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def layout_partition_cluster(rates: DataFrame, path: str, grain: str = "month", partitions: int | None = None) -> None:
     """Rewrite the fact table partitioned by ``period`` and clustered by currency.
 
@@ -85,18 +104,9 @@ def layout_partition_cluster(rates: DataFrame, path: str, grain: str = "month",
     with_period = rates.select(*RATE_COLUMNS).withColumn("period", period_start("date", grain))
     order = ["period", "target_currency", "date"]
     spread = with_period.repartitionByRange(partitions, *order) if partitions else with_period.repartitionByRange(*order)
-    spread.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("period").parquet(path)
+    replace_table(spread.sortWithinPartitions(*order), path, ["period"])
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType([*RATES.fields, StructField("period", DateType())])
-    return spark.read.schema(schema).parquet(path).select(*RATE_COLUMNS, "period")
-
-
-def write_rates_table(rows: DataFrame, path: str) -> None:
-    """Write a fresh fact table in place of an old one."""
-    rows.select(*RATE_COLUMNS).write.mode("overwrite").parquet(path)
-
-
-def read_rates_table(spark: SparkSession, path: str) -> DataFrame:
-    return scan_rates_table(spark, path)
+    return read_version(spark, path, schema).select(*RATE_COLUMNS, "period")

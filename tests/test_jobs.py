@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxrates.operators import marts
+from fxrates.sinks.versions import read_version
 from fxrates.plans import jobs, runs
 from fxrates.sinks import archive, tables
 from fxrates.sources.tables import read_table, table_path
@@ -43,8 +44,8 @@ def test_daily_rates_job_inserts_unseen_keys_once(spark, data_dir):
     quarantined = spark.read.parquet(f"{wh.quarantine}/daily_responses").groupBy("reason").count().collect()
     assert sum(r["count"] for r in quarantined) == sum(
         brute.daily_reason(r["status"], r["body"]) is not None for r in daily)
-    assert spark.read.parquet(f"{wh.marts}/exchange_rates_daily").count() == len(_stored(data_dir)) + len(expected)
-    checks = {r["check_name"] for r in spark.read.parquet(f"{wh.marts}/data_quality_checks").collect()}
+    assert read_version(spark, f"{wh.marts}/exchange_rates_daily").count() == len(_stored(data_dir)) + len(expected)
+    checks = {r["check_name"] for r in read_version(spark, f"{wh.marts}/data_quality_checks").collect()}
     assert checks == {"null_required", "duplicate_key", "non_positive_rate", "mixed_base"}
     assert archive.read_daily_archive(spark, wh.daily_archive).count() > 0
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxrates.plans import jobs, provider_runs
+from fxrates.sinks.versions import read_version
 from fxrates.schemas import DAILY_RESPONSES
 
 MONDAY = dt.date(2025, 3, 3)
@@ -69,7 +70,7 @@ def test_daily_runs_retry_once_and_leave_each_other_alone(spark, tmp_path):
     }
     assert {(r.base_currency, r.target_currency) for r in wh.rates(spark).collect()} == {
         ("EUR", "SEK"), ("EUR", "NOK"), ("USD", "SEK")}
-    assert spark.read.parquet(f"{wh.marts}/exchange_rates_daily").count() == 3
+    assert read_version(spark, f"{wh.marts}/exchange_rates_daily").count() == 3
 
 
 def test_marts_job_fails_after_writing_failing_records(spark, tmp_path):
@@ -79,7 +80,7 @@ def test_marts_job_fails_after_writing_failing_records(spark, tmp_path):
     wh = jobs.Warehouse(str(tmp_path / "wh"), base_tables=[str(tmp_path / "rates")]).init(spark)
     with pytest.raises(ValueError, match="failing records"):
         jobs.tested_marts_job(spark, wh)
-    kept = spark.read.parquet(f"{wh.marts}/failing_records").collect()
+    kept = read_version(spark, f"{wh.marts}/failing_records").collect()
     assert {tuple(r) for r in kept} == {
         ("duplicate_key", MONDAY, "EUR", "SEK", 2),
         ("non_positive_rate", MONDAY, "USD", "SEK", 1),
