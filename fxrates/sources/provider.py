@@ -13,6 +13,7 @@ replays can point at ``file://`` folders laid out like the provider.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxrates.operators.requests import backfill_chunk_plan, valid_requests
+from fxrates.operators.requests import AS_OF, backfill_chunk_plan, valid_requests
 
 # Fetch code runs in Python workers; ship it with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -123,10 +124,10 @@ def fetch_daily_snapshots(
     return todo.repartition(parallelism).mapInPandas(_daily_fetcher(base_url, template, timeout), DAILY_FETCH_SCHEMA)
 
 
-def plan_range_fetches(requests: DataFrame, n: int = 62) -> DataFrame:
+def plan_range_fetches(requests: DataFrame, n: int = 62, as_of: dt.date = AS_OF) -> DataFrame:
     """The disjoint chunks of every valid backfill request, with the base to ask for."""
-    bases = valid_requests(requests).select("request_id", "base")
-    return backfill_chunk_plan(requests, n).join(bases, "request_id")
+    bases = valid_requests(requests, as_of).select("request_id", "base")
+    return backfill_chunk_plan(requests, n, as_of).join(bases, "request_id")
 
 
 def fetch_date_ranges(

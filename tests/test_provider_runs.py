@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fxrates.plans import jobs, provider_runs
 from fxrates.sinks.versions import read_version
-from fxrates.schemas import DAILY_RESPONSES
+from fxrates.schemas import BACKFILL_REQUESTS, DAILY_RESPONSES, RANGE_RESPONSES
+from fxrates.sinks import archive
 
 MONDAY = dt.date(2025, 3, 3)
 FETCHED = dt.datetime(2025, 3, 4, 8)
@@ -60,7 +61,7 @@ def test_daily_runs_retry_once_and_leave_each_other_alone(spark, tmp_path):
     wh = jobs.Warehouse(str(tmp_path)).init(spark)
     calls = first.select("ds", "requested_base")
     ended = provider_runs.daily_runs_from_provider(
-        spark, calls, lambda c: c.join(next(turns), ["ds", "requested_base"]), wh)
+        spark, calls, lambda c: c.join(next(turns), ["ds", "requested_base"]), wh, pause=0)
     assert {r.requested_base: (r.attempts, r.outcome, r.reason, r.n_rows) for r in ended.collect()} == {
         "EUR": (1, "loaded", None, 2),
         "USD": (2, "loaded", None, 1),
@@ -88,3 +89,67 @@ def test_marts_job_fails_after_writing_failing_records(spark, tmp_path):
         ("mixed_base", None, None, "SEK", 3),
     }
     assert jobs.tested_marts_job(spark, wh, fail=False).count() == 4
+
+
+@pytest.mark.parametrize("broken_after", ["fetch", "archive", "append", "marts"])
+def test_a_job_that_broke_off_goes_on(spark, tmp_path, broken_after):
+    first = _answers(spark, [(MONDAY, "EUR", 200, _body("EUR", SEK=11.0)), (MONDAY, "USD", 503, None)])
+    second = _answers(spark, [(MONDAY, "USD", 200, _body("USD", SEK=10.0))])
+    turns = iter([first, second])
+    wh = jobs.Warehouse(str(tmp_path)).init(spark)
+    calls = first.select("ds", "requested_base")
+    for until in (broken_after, "marts", "marts"):
+        ended = provider_runs.daily_runs_from_provider(
+            spark, calls, lambda c: c.join(next(turns), ["ds", "requested_base"]), wh, "monday", pause=0, until=until)
+    assert ended.count() == 2 and next(turns, None) is None
+    assert sorted((r.base_currency, r.rate) for r in wh.rates(spark).collect()) == [("EUR", 11.0), ("USD", 10.0)]
+    assert read_version(spark, f"{wh.marts}/exchange_rates_daily").count() == 2
+    assert archive.read_daily_archive(spark, wh.daily_archive).count() == 2
+
+
+def test_failed_calls_wait_before_they_are_made_again(spark, tmp_path, monkeypatch):
+    waited = []
+    monkeypatch.setattr(provider_runs, "sleep", waited.append)
+    for status in (200, 503):
+        answers = _answers(spark, [(MONDAY, "EUR", status, _body("EUR", SEK=11.0))])
+        provider_runs.daily_runs_from_provider(
+            spark, answers.select("ds", "requested_base"), lambda c: c.join(answers, ["ds", "requested_base"]),
+            jobs.Warehouse(str(tmp_path / str(status))).init(spark), until="archive")
+    assert waited == [300]
+
+
+def test_requests_are_worked_off_in_the_order_of_filing(spark, tmp_path):
+    filed = lambda hour: dt.datetime(2025, 6, 1, hour)
+    requests = spark.createDataFrame([
+        (1, "EUR", "2025-03-03", "2025-03-04", filed(9)),
+        (2, "USD", "2025-3-3", "2025-03-05", filed(8)),
+        (3, None, "2025-02-30", None, filed(7)),
+        (4, "CHF", "2025-03-03", "2025-03-03", filed(6)),
+        (5, "GBP", "2025-03-03", "2025-03-04", filed(5)),
+        (6, "JPY", "2025-03-03", "2025-03-04", filed(4)),
+    ], BACKFILL_REQUESTS)
+
+    def body(base, **days):
+        return json.dumps({"base": base, "rates": {f"2025-03-0{d[1]}": rates for d, rates in days.items()}})
+
+    def answers(*rows):
+        return spark.createDataFrame([(i, c, MONDAY, MONDAY, s, b, FETCHED) for i, c, s, b in rows], RANGE_RESPONSES)
+
+    turns = iter([
+        answers(
+            (1, 0, 200, body("EUR", d3={"SEK": 11.0, "NOK": "11.5"})), (1, 1, 200, body("EUR", d4={"SEK": 11.1})),
+            (2, 0, 200, body("USD", d3={"SEK": 10.0})), (2, 1, 503, None), (2, 2, 200, body("USD", d3={"SEK": 9.0}, d5={"SEK": 10.2})),
+            (4, 0, 200, body("CHF", d3={"SEK": None})), (5, 0, 200, "{"), (5, 1, 404, None), (6, 0, 200, body("JPY", d3={"SEK": 1.0})),
+        ),
+        answers((2, 1, 200, body("USD", d4={})), (5, 0, 200, body("GBP", d3={"SEK": 13.0}))),
+    ])
+    wh = jobs.Warehouse(str(tmp_path)).init(spark)
+    run = lambda: provider_runs.backfill_requests_from_provider(
+        spark, requests, lambda c: c.select("request_id", "chunk").join(next(turns), ["request_id", "chunk"]), wh, chunk_days=1, pause=0)
+    assert {tuple(r) for r in run().collect()} == {
+        (1, "loaded", None, 2, 2), (2, "loaded", None, 4, 2), (3, "rejected", "bad_start", 0, 0),
+        (4, "load_failed", None, 1, 0), (5, "fetch_failed", "no_answer", 4, 0), (6, "fetch_failed", "no_answer", 3, 0),
+    }
+    assert sorted((r.date.day, r.target_currency, r.rate) for r in wh.rates(spark).collect()) == [
+        (3, "NOK", 11.5), (3, "SEK", 10.0), (4, "SEK", 11.1), (5, "SEK", 10.2)]
+    assert archive.read_range_archive(spark, wh.range_archive).count() == 8
