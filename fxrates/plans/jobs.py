@@ -119,14 +119,18 @@ def check_range_responses(range_responses: DataFrame, quarantine_path: str | Non
     quarantine_or_fail(bad, quarantine_path or "", quarantine_path is not None, "range response")
 
 
+def write_marts(rates: DataFrame, wh: Warehouse) -> None:
+    """Rebuild both marts from ``rates``; each stays as it was until its new version is complete."""
+    replace_table(marts.rates_moving_avg(rates), f"{wh.marts}/exchange_rates_daily")
+    replace_table(marts.rates_by_currency(rates), f"{wh.marts}/exchange_rates_by_currency")
+
+
 def refresh_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Publish the staging view, then rebuild both marts from it in full.
 
     Returns the daily mart as written.
     """
-    staged = marts.publish_staging_view(spark, STAGING_VIEW, *wh.table_paths)
-    replace_table(marts.rates_moving_avg(staged), f"{wh.marts}/exchange_rates_daily")
-    replace_table(marts.rates_by_currency(staged), f"{wh.marts}/exchange_rates_by_currency")
+    write_marts(marts.publish_staging_view(spark, STAGING_VIEW, *wh.table_paths), wh)
     return read_version(spark, f"{wh.marts}/exchange_rates_daily").select(*marts.MOVING_AVG_COLUMNS)
 
 

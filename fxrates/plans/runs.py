@@ -22,10 +22,11 @@ from fxrates.operators import (
     payloads,
     quality,
     requests,
+    restatement,
     series,
     sketches,
 )
-from fxrates.plans import jobs
+from fxrates.plans import corrections, jobs
 from fxrates.schemas import RATE_COLUMNS
 from fxrates.session import new_work_dir, write_once
 from fxrates.sinks import archive, tables
@@ -506,13 +507,38 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- load log -------------------------------------------------------------------------
 
+def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(f"{data_dir}/load_runs.parquet"), spark.read.parquet(f"{data_dir}/load_rows.parquet")
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every load of the log offered and inserted."""
-    runs, rows = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("load_runs", "load_rows"))
-    return history.load_history(runs, rows)
+    return history.load_history(*_log(spark, data_dir))
 
 
 def rate_corrections_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which conflicting rates of a series-day were stored."""
-    runs, rows = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("load_runs", "load_rows"))
-    return history.rate_corrections_timeline(runs, rows)
+    return history.rate_corrections_timeline(*_log(spark, data_dir))
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of the data test after every load."""
+    return restatement.quality_history(*_log(spark, data_dir))
+
+
+def restated_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages of the report of 31 December 2025 that later loads have changed."""
+    return restatement.restated_averages(*_log(spark, data_dir))
+
+
+def corrected_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One right rate per series and day, built from all that was ever loaded."""
+    wh = jobs.Warehouse(new_work_dir(spark, "corrected-rates"))
+    return corrections.corrected_rates_job(spark, *_log(spark, data_dir), wh)
+
+
+def withdraw_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the fact table when all uploads are taken back."""
+    loads, rows = _log(spark, data_dir)
+    wh = jobs.Warehouse(new_work_dir(spark, "withdrawn-loads"))
+    return corrections.withdraw_loads_job(spark, loads, rows, corrections.loads_of_kind(loads, "upload"), wh)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["exchange_rates", "daily_responses", "range_responses", "backfill_requests", "upload_lines", "load_runs", "load_rows"]
+TABLES = ["exchange_rates", "daily_responses", "range_responses", "backfill_requests", "upload_lines", "load_runs", "load_rows", "orders"]
 
 
 def duckdb_rows(data_dir: str, sql: str):
