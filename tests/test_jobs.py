@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxrates.operators import marts
-from fxrates.sinks.versions import read_version
 from fxrates.plans import jobs, runs
 from fxrates.sinks import archive, tables
+from fxrates.sinks.versions import read_version
 from fxrates.sources.tables import read_table, table_path
 from tests import brute
 from tests.oracle import assert_matches_sql, assert_same_rows
@@ -99,7 +99,8 @@ def test_layout_partition_cluster(spark, data_dir):
     back = tables.read_layout(spark, out)
     expected = [(*s, s[0].replace(day=1)) for s in _stored(data_dir)]
     assert_same_rows([tuple(r) for r in back.collect()], expected, context="layout")
-    assert all(name.startswith("period=") for name in os.listdir(out) if not name.startswith(("_", ".")))
+    (folder,) = (name for name in os.listdir(out) if not name.startswith("_"))
+    assert all(name.startswith("period=") for name in os.listdir(f"{out}/{folder}") if not name.startswith(("_", ".")))
     # inside each file rows run by currency, then date
     rows = back.withColumn("_f", F.input_file_name()).collect()
     by_file = {}
