@@ -53,7 +53,7 @@ class _Model:
         self.total = int(self.size.sum())
         self.start = np.cumsum(self.size, dtype=np.int32) - self.size
         self.id_at = None
-        self.refresh_at = self.seen + self.seen // 2
+        self.refresh_at = 2 * self.seen
 
     def predict(self) -> None:
         one, two = self.one[self.last], self.two[self.place]
