@@ -3,8 +3,9 @@
 Every round hooks each node to its smallest neighbour if that is smaller,
 flattens the hooks to their roots by pointer jumping, and maps the remaining
 edges onto those roots.  Edges inside a component vanish, so the edge table
-shrinks fast whatever the shape of the graph; only emptiness tests reach
-Spark's driver.
+shrinks fast whatever the shape of the graph; only emptiness tests and the
+few most frequent nodes reach Spark's driver.  Edges of these hubs are joined
+where they lie, so a component with most of the nodes does not fill one task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxrates.llm.joins import frequent, join_unique
 from fxrates.llm.storage import materialize
 
 
@@ -24,10 +26,11 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 def _flatten(hooks: DataFrame) -> DataFrame:
     """Point every node (a) straight at the root (b) at the end of its chain."""
+    hooks = materialize(hooks, "hooks")
     while True:
         up = hooks.select(F.col("a").alias("b"), F.col("b").alias("above"))
         hooks = materialize(
-            hooks.join(up, "b", "left").select(
+            join_unique(hooks, up, "b").select(
                 "a", F.coalesce("above", "b").alias("b"), F.col("above").isNotNull().alias("moved")
             ),
             "roots",
@@ -53,11 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             found = hooks
         else:
             moved = hooks.select(F.col("a").alias("b"), F.col("b").alias("root"))
-            older = found.join(moved, "b", "left").select("a", F.coalesce("root", "b").alias("b"))
+            older = join_unique(found, moved, "b").select("a", F.coalesce("root", "b").alias("b"))
             found = materialize(older.unionByName(hooks), "components")
         one = hooks.select("a", F.col("b").alias("root_a"))
         two = hooks.select(F.col("a").alias("b"), F.col("b").alias("root_b"))
-        mapped = edges.join(one, "a", "left").join(two, "b", "left")
+        mapped = join_unique(join_unique(edges, two, "b"), one, "a", often=frequent(edges, "a"))
         edges = materialize(
             _downhill(mapped.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))),
             "edges",

@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from fxrates.llm.components import connected_components
+from fxrates.llm.joins import join_unique
 from fxrates.llm.storage import materialize
 from fxrates.llm.words import mix, shingles
 
 ENTRIES = 7
 HASHES_PER_ENTRY = 3
 BLOCK = 256
+SAMPLED = 4_000
 
 
 def _seeds() -> np.ndarray:
@@ -69,16 +71,33 @@ def sketch(text: Column, width: int = 5) -> Column:
     return sketched(text)
 
 
+def _first_of_frequent_keys(rows: DataFrame, documents: int) -> DataFrame:
+    """(key, first): the smallest id of each table key that about a 200th of all documents share.
+
+    Which keys are frequent is judged by SAMPLED to twice as many documents, so
+    there are fewer than 20,000.  One that goes unnoticed is only grouped slower.
+    """
+    some = rows.where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(max(1, documents // SAMPLED))) == 0)
+    keys = some.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SAMPLED // 200).select("key")
+    keys = materialize(keys, "frequent-keys")
+    return materialize(rows.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("id").alias("first")), "first-ids")
+
+
 def candidate_groups(sketches: DataFrame) -> DataFrame:
-    """(id, group_id) of documents that share a table key with another one, directly or through others."""
+    """(id, group_id) of documents that share a table key with another one, directly or through others.
+
+    Documents with a frequent key are linked to its smallest id where they lie;
+    the others are grouped by key.
+    """
     a, b = F.slice("entries", 1, ENTRIES), F.slice("entries", ENTRIES + 1, ENTRIES)
     keys = F.flatten(
         F.transform(a, lambda x, i: F.transform(b, lambda y, j: F.xxhash64(x, y, i * ENTRIES + j)))
     )
     rows = sketches.select("id", F.explode(keys).alias("key"))
-    first = F.min("id").over(Window.partitionBy("key"))
-    edges = rows.select(F.col("id").alias("a"), first.alias("b")).where("a <> b")
-    found = connected_components(edges)
+    first = F.broadcast(_first_of_frequent_keys(rows, sketches.count()))
+    shared = rows.join(first, "key").select("id", "first")
+    others = rows.join(first, "key", "left_anti").select("id", F.min("id").over(Window.partitionBy("key")).alias("first"))
+    found = connected_components(shared.unionByName(others).select(F.col("id").alias("a"), F.col("first").alias("b")))
     roots = found.select(F.col("component").alias("id")).distinct().withColumn("group_id", F.col("id"))
     return found.select("id", F.col("component").alias("group_id")).unionByName(roots)
 
@@ -163,7 +182,7 @@ def verified_links(texts: DataFrame, groups: DataFrame, percent: int, width: int
     ``texts`` has (id, text) and ``groups`` (id, group_id); ``groups`` must be stored.
     """
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
-    sized = materialize(groups.join(sizes, "group_id").withColumn("blocks", _blocks("size")), "sized-groups")
+    sized = materialize(join_unique(groups, sizes, "group_id").withColumn("blocks", _blocks("size")), "sized-groups")
     large = sized.where("blocks > 1")
 
     def dealt(members: DataFrame, deal: int) -> DataFrame:
@@ -192,7 +211,7 @@ def outsiders(large: DataFrame, links: DataFrame) -> DataFrame:
     inside = F.col("component") == F.col("main")
     own = F.when(inside, F.col("r") + _block(F.col("m"), 2)).otherwise(_block(F.col("r"), 2))
     met = F.when(inside, F.col("r")).otherwise(F.col("r") + F.col("m"))
-    cells = labelled.join(main, "group_id").select(
+    cells = join_unique(labelled, main, "group_id").where("main is not null").select(
         "id", "group_id", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
     )
     return cells.select("id", "group_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
@@ -214,11 +233,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_colum
     # Equal sets share one representative, so copies cost nothing from here on.
     some = sketches.where("n_shingles > 0")
     first = materialize(some.groupBy("set_hash").agg(F.min("id").alias("first_id")), "distinct-texts")
-    distinct = some.join(first.select(F.col("first_id").alias("id")), "id", "left_semi")
+    distinct = materialize(some.join(first.select(F.col("first_id").alias("id")), "id", "left_semi"), "distinct-sketches")
     groups = materialize(candidate_groups(distinct), "candidate-groups")
     links = verified_links(texts, groups, percent, width)
     merged = connected_components(links).select(F.col("id").alias("first_id"), "component")
     classes = materialize(first.join(merged, "first_id", "left"), "classes")
-    return sketches.join(classes, "set_hash", "left").select(
+    return join_unique(sketches, classes, "set_hash").select(
         "id", "n_shingles", F.coalesce("component", "first_id", "id").alias("component_id")
     )
