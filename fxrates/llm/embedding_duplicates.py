@@ -3,14 +3,19 @@
 Vectors are dealt into shards, and each shard builds a navigable graph of its
 own.  Every vector is then searched in every shard.  A search must return all
 graph nodes that could have a linked member, so its beam is widened until it
-reaches past them and until an audit against a full scan finds nothing missed.
+reaches past them.  Where it starts is decided by an audit of each new graph:
+made-up vectors, as far from a node as a linked one can be, must all find it.
 Cosines decide in double precision; only one link per graph node and vector
 leaves a task, which connects the same vectors as all links would.
+
+A shard is written once.  Search tasks read their graph and one shard of
+queries after the other from the shared folder, so nothing is shuffled for them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,13 +24,15 @@ from pyspark.sql import functions as F
 
 from fxrates.llm.components import connected_components
 from fxrates.llm.navigable_graph import SmallWorldGraph, build
-from fxrates.llm.storage import materialize
+from fxrates.llm.storage import materialize, read_in_task
 from fxrates.llm.vectors import matrix, unit, vectors_of, widen
+from fxrates.session import new_work_dir
 
 SHARD_ROWS = 100_000
 LEAST_SHARDS = 8
+SHARDS_PER_TASK = 4
 BLOCK_ROWS = 8_000
-AUDITED = 32
+AUDITED = 1_000
 
 
 def _reach(least: float) -> float:
@@ -62,24 +69,41 @@ def linked_nodes(graph: SmallWorldGraph, queries: np.ndarray, least: float, beam
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
-def _search_block(graph: SmallWorldGraph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """``linked_nodes`` with the smallest beam whose audit misses nothing."""
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    truth = np.argwhere(queries[sample] @ graph.vectors[graph.nodes].T >= _reach(least))
-    beam = 32
-    while True:
-        who, node = linked_nodes(graph, queries[sample], least, beam)
-        if len(who) >= len(truth) or beam >= len(graph.nodes):
-            return linked_nodes(graph, queries, least, beam)
-        beam *= 2
+def audited_beam(graph: SmallWorldGraph, least: float) -> int:
+    """Smallest beam with which AUDITED nodes are all found from made-up vectors near them.
+
+    A linked vector lies one linking angle from a member of the node, and the
+    member up to another one from the node; the audit goes both in random directions.
+    """
+    rng = np.random.default_rng(11)
+    nodes = np.unique(np.linspace(0, len(graph.nodes) - 1, AUDITED).astype(int))
+    queries = graph.vectors[graph.nodes[nodes]].astype(np.float64)
+    for _ in range(2 if queries.shape[1] > 1 else 0):
+        aside = rng.normal(size=queries.shape)
+        aside = unit(aside - (aside * queries).sum(axis=1, keepdims=True) * queries)
+        queries = least * queries + math.sqrt(1 - least * least) * aside
+    queries, beam = queries.astype(np.float32), 32
+    while beam < len(graph.nodes):
+        near = np.concatenate([graph.search(q, beam)[0] for q in np.array_split(queries, -(-len(queries) // 512))])
+        missed = (near != nodes[:, None]).all(axis=1)
+        if not missed.any():
+            break
+        nodes, queries, beam = nodes[missed], queries[missed], 2 * beam
+    return beam
 
 
 def _count_links(
-    graph: SmallWorldGraph, members: np.ndarray, exact: np.ndarray, ids: np.ndarray, queries: np.ndarray, least: float
+    graph: SmallWorldGraph,
+    members: np.ndarray,
+    exact: np.ndarray,
+    ids: np.ndarray,
+    queries: np.ndarray,
+    least: float,
+    beam: int,
 ) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Number of vectors in the shard linked with each query, and one (query, id) link for each node."""
     counts, links = np.zeros(len(queries), np.int64), []
-    who, node = _search_block(graph, queries.astype(np.float32), least)
+    who, node = linked_nodes(graph, queries.astype(np.float32), least, beam)
     order = np.argsort(node, kind="stable")
     who, node = who[order], node[order]
     by_node = np.argsort(graph.leader, kind="stable")
@@ -112,51 +136,58 @@ def embedding_duplicates(
     rows = materialize(vectors_of(table, id_column, vector_column), "vectors")
     n = rows.count()
     shards = max(LEAST_SHARDS, -(-n // SHARD_ROWS))
-    blocks = max(1, -(-n // BLOCK_ROWS))
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    path = new_work_dir(table.sparkSession, "graphs")
 
     def built(rows: pd.DataFrame) -> pd.DataFrame:
-        graph = build(unit(matrix(rows["v"])), attach=least)
-        return pd.DataFrame(
-            {
-                "shard": [rows["shard"].iloc[0]],
-                "graph": [graph.dumps()],
-                "ids": [rows["id"].to_numpy(np.int64).tobytes()],
-                "exact": [unit(matrix(rows["v"])).tobytes()],
-            }
-        )
-
-    def searched(graphs: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        out = {"a": [], "b": [], "n": []}
-        if len(graphs) and len(block):
-            graph = SmallWorldGraph.loads(graphs["graph"].iloc[0])
-            members = np.frombuffer(graphs["ids"].iloc[0], np.int64)
-            exact = np.frombuffer(graphs["exact"].iloc[0]).reshape(len(members), -1)
-            queries = unit(matrix(block["v"]))
-            width = max(queries.shape[1], exact.shape[1])
-            graph.vectors = widen(graph.vectors, width)
-            ids = block["id"].to_numpy(np.int64)
-            counts, links = _count_links(graph, members, widen(exact, width), ids, widen(queries, width), least)
-            some = counts > 0
-            out["a"] = [*ids[some].tolist(), *(a for a, _ in links)]
-            out["b"] = [*[None] * int(some.sum()), *(b for _, b in links)]
-            out["n"] = [*counts[some].tolist(), *[0] * len(links)]
+        exact = unit(matrix(rows["v"]))
+        graph = build(exact, attach=least)
+        row = {
+            "shard": rows["shard"].iloc[0],
+            "graph": graph.dumps(),
+            "beam": audited_beam(graph, least),
+            "ids": rows["id"].to_numpy(np.int64).tobytes(),
+            "exact": exact.tobytes(),
+        }
+        return pd.DataFrame([row])
+
+    def shard_of(number: int, *more: str) -> dict | None:
+        """A shard's ids and unit vectors, and ``more`` of its columns; None if it got no vector."""
+        found = read_in_task(f"{path}/shard={number}", ["ids", "exact", *more])
+        if found is None:
+            return None
+        row = found.to_pylist()[0]
+        ids = np.frombuffer(row["ids"], np.int64)
+        return row | {"ids": ids, "exact": np.frombuffer(row["exact"]).reshape(len(ids), -1)}
+
+    def searched(tasks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for task in (int(t) for rows in tasks for t in rows["id"]):
+            own = shard_of(task % shards, "graph", "beam")
+            first = task // shards * SHARDS_PER_TASK
+            for number in range(first, min(first + SHARDS_PER_TASK, shards)) if own else ():
+                asked = shard_of(number)
+                for start in range(0, len(asked["ids"]) if asked else 0, BLOCK_ROWS):
+                    part = slice(start, start + BLOCK_ROWS)
+                    yield links_into(own, asked["ids"][part], asked["exact"][part])
+
+    def links_into(own: dict, ids: np.ndarray, queries: np.ndarray) -> pd.DataFrame:
+        width = max(queries.shape[1], own["exact"].shape[1])
+        exact = widen(own["exact"], width)
+        graph = SmallWorldGraph.loads(own["graph"], exact.astype(np.float32))
+        counts, links = _count_links(graph, own["ids"], exact, ids, widen(queries, width), least, own["beam"])
+        some = counts > 0
+        out = {
+            "a": [*ids[some].tolist(), *(a for a, _ in links)],
+            "b": [*[None] * int(some.sum()), *(b for _, b in links)],
+            "n": [*counts[some].tolist(), *[0] * len(links)],
+        }
         return pd.DataFrame({k: pd.array(v, "Int64") for k, v in out.items()})
 
-    graphs = materialize(
-        rows.withColumn("shard", shard)
-        .groupBy("shard")
-        .applyInPandas(built, "shard int, graph binary, ids binary, exact binary"),
-        "graphs",
-    ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    )
+    placed = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    graphs = placed.groupBy("shard").applyInPandas(built, "shard int, graph binary, beam int, ids binary, exact binary")
+    graphs.write.partitionBy("shard").parquet(path)
+    tasks = shards * -(-shards // SHARDS_PER_TASK)
     found = materialize(
-        graphs.groupBy("shard", "block")
-        .cogroup(queries.groupBy("shard", "block"))
-        .applyInPandas(searched, "a long, b long, n long"),
-        "links",
+        table.sparkSession.range(0, tasks, 1, tasks).mapInPandas(searched, "a long, b long, n long"), "links"
     )
     counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     merged = connected_components(found.where("b is not null").select("a", "b"))

@@ -23,12 +23,16 @@ EXPAND = 4
 
 @dataclass
 class SmallWorldGraph:
-    """nodes: indices into ``vectors``; layers[0] links all of them, each higher layer about a 16th."""
+    """nodes: indices into ``vectors``; layers[0] links all of them, each higher layer about a 16th.
+
+    ``strays`` are nodes that a search does not reach by their links.  Every search looks at them directly.
+    """
 
     vectors: np.ndarray
     nodes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     layers: list[np.ndarray] = field(default_factory=list)
     leader: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    strays: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``nodes`` and cosines of up to ``beam`` near nodes per query, best first; -1 fills up."""
@@ -39,20 +43,27 @@ class SmallWorldGraph:
         entry = np.zeros((len(queries), 1), np.int64)
         for layer in self.layers[:0:-1]:
             entry = _beam_search(points, layer, queries, entry, 4)[0][:, :1]
-        return _beam_search(points, self.layers[0], queries, entry, min(beam, n))
+        near, sims = _beam_search(points, self.layers[0], queries, entry, min(beam, n))
+        if not len(self.strays):
+            return near, sims
+        known = np.isin(near, self.strays)
+        near = np.concatenate((np.where(known, -1, near), np.broadcast_to(self.strays, (len(near), len(self.strays)))), axis=1)
+        sims = np.concatenate((np.where(known, -np.inf, sims), queries @ points[self.strays].T), axis=1)
+        order = np.argsort(-sims, axis=1, kind="stable")[:, : min(beam, n)]
+        return np.take_along_axis(near, order, axis=1), np.take_along_axis(sims, order, axis=1)
 
     def dumps(self) -> bytes:
+        """The graph without its vectors."""
         out = io.BytesIO()
-        np.savez(
-            out, vectors=self.vectors, nodes=self.nodes, leader=self.leader, **{f"l{i}": x for i, x in enumerate(self.layers)}
-        )
+        layers = {f"l{i}": x.astype(np.int32) for i, x in enumerate(self.layers)}
+        np.savez_compressed(out, nodes=self.nodes, leader=self.leader, strays=self.strays, **layers)
         return out.getvalue()
 
     @classmethod
-    def loads(cls, data: bytes) -> SmallWorldGraph:
+    def loads(cls, data: bytes, vectors: np.ndarray) -> SmallWorldGraph:
         with np.load(io.BytesIO(data)) as x:
             layers = [x[f"l{i}"] for i in range(len(x.files) - 3)]
-            return cls(x["vectors"], x["nodes"], layers, x["leader"])
+            return cls(vectors, x["nodes"], layers, x["leader"], x["strays"])
 
 
 def _beam_search(
@@ -165,4 +176,10 @@ def build(vectors: np.ndarray, attach: float, beam: int = 48, batch: int = 256,
                 cosines[fresh_upper[:, None] == upper[None, :]] = -np.inf
                 _link(layers[level], points, fresh_upper, np.broadcast_to(upper, cosines.shape), cosines)
     graph.layers = [x[: len(graph.nodes)] for x in layers]
+    missed = [np.zeros(0, np.int64)]
+    for start in range(0, len(graph.nodes), 512):
+        own = np.arange(start, min(start + 512, len(graph.nodes)))
+        near = graph.search(vectors[graph.nodes[own]], beam)[0]
+        missed.append(own[(near != own[:, None]).all(axis=1)])
+    graph.strays = np.concatenate(missed)
     return graph

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fxrates.llm import embedding_duplicates, nearest_neighbours
+from fxrates.llm.navigable_graph import SmallWorldGraph, build
 
 ODD = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15]
 
@@ -39,6 +40,21 @@ def test_duplicates_equal_all_pairs(table, vectors):
     assert all(rows[10_000 + i][1:] == (0, 10_000 + i) for i in range(len(ODD)))
 
 
+def test_rare_copies_are_found_in_a_large_graph():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(5000, 96))
+    near = x[::25] + rng.normal(size=(200, 96)) * 0.45
+    x, near = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, near))
+    graph = build(x, attach=0.9)
+    graph = SmallWorldGraph.loads(graph.dumps(), x.astype(np.float32))
+    own = np.arange(len(graph.nodes))
+    found = np.concatenate([graph.search(graph.vectors[graph.nodes[part]], 48)[0][:, 0] for part in np.array_split(own, 10)])
+    assert found.tolist() == own.tolist()
+    beam = embedding_duplicates.audited_beam(graph, 0.9)
+    counts, _ = embedding_duplicates._count_links(graph, own, x, own[:200] + 10_000, near, 0.9, beam)
+    assert counts.tolist() == (near @ x.T >= 0.9).sum(axis=1).tolist() and counts.sum() > 50
+
+
 def test_neighbours_are_exactly_scored_and_mostly_found(table, vectors):
     x = vectors.astype(float)
     rows = nearest_neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=10).collect()
