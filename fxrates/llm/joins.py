@@ -10,9 +10,15 @@ LEAST_ROWS = 1_000
 
 
 def frequent(rows: DataFrame, key: str) -> list:
-    """Values of ``key`` that hold over a 200th of ``rows`` each, so fewer than 200; null may be one."""
+    """Values of ``key`` that hold over a 200th of ``rows`` each, so fewer than 200; null may be one.
+
+    Values with up to LEAST_ROWS rows never count: they fit any task.
+    """
+    n = rows.count()
+    if n <= LEAST_ROWS:
+        return []
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return [r[0] for r in counts.where(F.col("n") > max(rows.count() / PARTS, LEAST_ROWS)).select(key).collect()]
+    return [r[0] for r in counts.where(F.col("n") > max(n / PARTS, LEAST_ROWS)).select(key).collect()]
 
 
 def join_unique(rows: DataFrame, unique: DataFrame, key: str, often: list | None = None) -> DataFrame:
