@@ -26,7 +26,7 @@ from fxrates.operators import (
     series,
     sketches,
 )
-from fxrates.plans import corrections, jobs
+from fxrates.plans import corrections, jobs, upkeep
 from fxrates.schemas import RATE_COLUMNS
 from fxrates.session import new_work_dir, write_once
 from fxrates.sinks import archive, tables
@@ -321,6 +321,16 @@ def append_new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.rates(spark)
 
 
+def incremental_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart after a backfill, with only what the backfill changed computed again."""
+    wh = _warehouse(spark, data_dir, "incremental-moving-average")
+    upkeep.update_daily_mart(spark, wh)
+    incoming = write_once(loading.dedupe_incoming(_accepted_range(spark, data_dir)), "incoming")
+    unseen = lambda: loading.anti_join_existing(incoming, wh.rates(spark))
+    append_unseen(spark, wh.append_root, new_load_id("backfill"), unseen)
+    return upkeep.update_daily_mart(spark, wh)
+
+
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "refresh-marts")
     return jobs.refresh_marts(spark, wh)

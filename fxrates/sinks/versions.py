@@ -116,6 +116,22 @@ def add_to_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
             return
 
 
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, before: Version, stale: Callable[[str], bool]
+) -> bool:
+    """Follow version ``before`` with one that has ``rows`` in place of its ``stale`` partitions.
+
+    The other partitions keep their files.  ``stale`` gets a partition's value
+    as its folder states it.  Returns False, and changes nothing, if another
+    writer made the next version.  For tables that only this function writes.
+    """
+    name = _write(rows, path, [column])
+    fs, folder = _open(rows.sparkSession, f"{path}/{name}")
+    new = [f.getPath().getName() for f in fs.listStatus(folder)]
+    kept = [f for f in before.folders if not stale(f.rsplit("=", 1)[1])]
+    return publish(rows.sparkSession, path, before, [*kept, *(f"{name}/{part}" for part in new if part.startswith(f"{column}="))])
+
+
 def compact_table(
     spark: SparkSession, path: str, schema: StructType, keep: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
 ) -> tuple[Version, Version]:
@@ -156,7 +172,7 @@ def remove_superseded(spark: SparkSession, path: str) -> list[str]:
     whoever looks after the storage.
     """
     fs, folder = _open(spark, path)
-    used, left = latest(spark, path).folders, []
+    used, left = {name.split("/")[0] for name in latest(spark, path).folders}, []
     for name in [f.getPath().getName() for f in fs.listStatus(folder)]:
         if name.startswith("data=") and name not in used:
             if f"{path}/{name}" in _written:
