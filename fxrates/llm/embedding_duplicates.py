@@ -109,7 +109,7 @@ def _count_links(
     by_node = np.argsort(graph.leader, kind="stable")
     bounds = np.searchsorted(graph.leader[by_node], np.arange(len(graph.nodes) + 1))
     starts = np.searchsorted(node, np.unique(node))
-    for a, b in zip(starts, [*starts[1:], len(node)], strict=True):
+    for a, b in zip(starts, [*starts, len(node)][1:], strict=True):
         own = by_node[bounds[node[a]] : bounds[node[a] + 1]]
         for q in np.array_split(who[a:b], -(-(b - a) // 1024)):
             first = np.full(len(q), np.iinfo(np.int64).max)

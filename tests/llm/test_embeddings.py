@@ -79,6 +79,13 @@ def test_empty_and_tiny_tables(table):
     assert nearest_neighbours.nearest(few, few, k=20).count() == 6
 
 
+def test_vectors_without_any_link(spark):
+    x = np.eye(12)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = embedding_duplicates.embedding_duplicates(rows).collect()
+    assert sorted(map(tuple, found)) == [(i, 0, i) for i in range(12)]
+
+
 @pytest.mark.parametrize("n", [2, 15, 21])
 def test_queries_get_all_neighbours_of_small_tables(spark, n):
     x = np.random.default_rng(n).normal(size=(n, 64))
