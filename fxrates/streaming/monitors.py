@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fxrates.operators.monitoring import late_arrivals
 from fxrates.operators.payloads import invalid_rows, with_daily_reason
 from fxrates.schemas import DAILY_RESPONSES
+from fxrates.sources.tables import read_if_written
 from fxrates.streaming.loads import run_available
 
 
@@ -40,7 +41,7 @@ def stream_fetch_health(spark: SparkSession, responses: DataFrame, out_path: str
         .select(F.col("window.start").alias("window_start"), "n_rows", "n_valid", "n_http_error", "n_bad_body")
     )
     run_available(counts, checkpoint, _overwrite_with(out_path), output_mode="complete")
-    return spark.read.parquet(out_path)
+    return read_if_written(spark, out_path, counts.schema)
 
 
 def stream_quarantine_counts(

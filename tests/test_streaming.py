@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from fxrates.plans import jobs
+from fxrates.plans import jobs, runs
 from fxrates.schemas import DAILY_RESPONSES
 from fxrates.sources.tables import read_table, table_path
 from fxrates.streaming import loads, monitors
@@ -185,3 +185,43 @@ def test_equal_fetch_times_cut_between_files(spark, tmp_path):
     stream = loads.daily_response_stream(spark, str(landing), "part-seen-*.parquet", max_files_per_trigger=1)
     got = loads.incremental_ingest(spark, stream, wh, str(tmp_path / "checkpoint"), finish=True)
     assert [tuple(r) for r in got.collect()] == [(day, "USD", "SEK", 1.0)]
+
+
+def _part_files(data_root, tmp_path):
+    """The response tables of a small data folder, each stored as a folder of three part files."""
+    for table in ("daily_responses", "range_responses"):
+        _split_into_files(f"{data_root}/sf0.001", table, 3, str(tmp_path / f"{table}.parquet"))
+    for table in ("exchange_rates", "backfill_requests"):
+        os.symlink(f"{data_root}/sf0.001/{table}.parquet", tmp_path / f"{table}.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_fetch_health",
+        "stream_quarantine_counts",
+        "stream_late_alerts",
+        "stream_archive_daily",
+        "stream_current_rates",
+        "incremental_ingest",
+        "range_incremental_ingest",
+    ],
+)
+def test_streams_read_tables_of_many_files(spark, data_root, tmp_path, name):
+    run = getattr(runs, name)
+    one_file = [tuple(r) for r in run(spark, f"{data_root}/sf0.001").collect()]
+    many_files = [tuple(r) for r in run(spark, _part_files(data_root, tmp_path)).collect()]
+    assert one_file
+    assert_same_rows(many_files, one_file, context=name)
+
+
+def _no_fetches(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    return loads.daily_response_stream(spark, str(tmp_path / "landing"))
+
+
+def test_fetch_health_before_the_first_fetch(spark, tmp_path):
+    stream = _no_fetches(spark, tmp_path)
+    got = monitors.stream_fetch_health(spark, stream, str(tmp_path / "health"), str(tmp_path / "checkpoint"))
+    assert got.columns[0] == "window_start" and got.count() == 0
