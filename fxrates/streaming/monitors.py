@@ -78,4 +78,4 @@ def stream_late_alerts(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
-    return spark.read.parquet(out_path)
+    return read_if_written(spark, out_path, alerts.schema)

@@ -225,3 +225,9 @@ def test_fetch_health_before_the_first_fetch(spark, tmp_path):
     stream = _no_fetches(spark, tmp_path)
     got = monitors.stream_fetch_health(spark, stream, str(tmp_path / "health"), str(tmp_path / "checkpoint"))
     assert got.columns[0] == "window_start" and got.count() == 0
+
+
+def test_late_alerts_before_the_first_fetch(spark, tmp_path):
+    stream = _no_fetches(spark, tmp_path)
+    got = monitors.stream_late_alerts(spark, stream, str(tmp_path / "late"), str(tmp_path / "checkpoint"))
+    assert "fetched_at" in got.columns and got.count() == 0
