@@ -231,3 +231,9 @@ def test_late_alerts_before_the_first_fetch(spark, tmp_path):
     stream = _no_fetches(spark, tmp_path)
     got = monitors.stream_late_alerts(spark, stream, str(tmp_path / "late"), str(tmp_path / "checkpoint"))
     assert "fetched_at" in got.columns and got.count() == 0
+
+
+def test_quarantine_counts_before_the_first_fetch(spark, tmp_path):
+    stream, out = _no_fetches(spark, tmp_path), str(tmp_path / "counts")
+    got = monitors.stream_quarantine_counts(spark, stream, str(tmp_path / "bad"), out, str(tmp_path / "checkpoint"))
+    assert got.columns == ["ds", "reason", "n_rows"] and got.count() == 0
