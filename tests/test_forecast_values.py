@@ -3,8 +3,10 @@
 import datetime as dt
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fxrates.operators import graph, series
@@ -46,3 +48,23 @@ def test_values_fit_the_quotes_best(spark):
     assert got["USD"].usd_value == 1.0 and got["USD"].n_series == 2
     assert [got[c].usd_value for c in codes] == pytest.approx(np.exp(best))
     assert [got[c].n_series for c in codes] == [2, 3, 1]
+
+
+def test_values_of_a_day_with_many_codes_need_no_table_of_all_pairs():
+    codes = [f"C{i:04d}" for i in range(3000)]
+    true = dict(zip(codes, np.exp(np.random.default_rng(2).normal(size=len(codes))), strict=True)) | {"USD": 1.0}
+    pairs = [("USD", c) for c in codes] + list(zip(codes, codes[1:], strict=False))
+    day = pd.DataFrame(
+        {
+            "date": dt.date(2025, 3, 3),
+            "base_currency": [b for b, _ in pairs],
+            "target_currency": [t for _, t in pairs],
+            "rate": [true[b] / true[t] for b, t in pairs],
+        }
+    )
+    tracemalloc.start()
+    got = graph._day_values("USD")(day)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(got["usd_value"], [true[c] for c in got["currency"]], rtol=1e-10)
+    assert len(got) == len(codes) + 1 and peak < 20_000_000
