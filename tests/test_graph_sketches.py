@@ -1,6 +1,7 @@
 """Graph analytics and sketches against SQL, brute force and their error bounds."""
 
 import math
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -141,3 +142,18 @@ def test_behaviour_clusters_cover_series(spark, data_dir):
         vol[r["cluster"]].append(r["volatility"])
     means = [np.mean(vol[c]) for c in sorted(vol)]
     assert means == sorted(means)
+
+
+def test_gainful_cycle_among_many_codes_is_seen_early():
+    n = 20_000
+    base, target = np.r_[np.zeros(n - 1, int), 1], np.r_[np.arange(1, n), 2]
+    src, dst = np.r_[base, target], np.r_[target, base]
+
+    def found(gain):
+        log_rate = np.r_[np.zeros(n - 1), gain]
+        started = time.process_time()
+        cycle = graph._has_gainful_cycle(src, dst, np.r_[log_rate, -log_rate], n, 0.0005)
+        assert time.process_time() - started < 2
+        return cycle
+
+    assert found(0.01) and found(-0.01) and not found(0.001)
