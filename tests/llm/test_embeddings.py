@@ -55,6 +55,18 @@ def test_rare_copies_are_found_in_a_large_graph():
     assert counts.tolist() == (near @ x.T >= 0.9).sum(axis=1).tolist() and counts.sum() > 50
 
 
+def test_one_search_counts_the_links_of_both_sides(vectors):
+    x = vectors.astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    asked, own = x[::2], x[1::2]
+    back = np.zeros(len(own), np.int64)
+    counts, _ = embedding_duplicates._count_links(
+        build(own, attach=0.9), np.arange(len(own)), own, np.arange(len(asked)) + 10_000, asked, 0.9, 32, back
+    )
+    linked = asked @ own.T >= 0.9
+    assert counts.tolist() == linked.sum(axis=1).tolist() and back.tolist() == linked.sum(axis=0).tolist()
+
+
 def test_neighbours_are_exactly_scored_and_mostly_found(table, vectors):
     x = vectors.astype(float)
     rows = nearest_neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=10).collect()
