@@ -66,6 +66,19 @@ def test_toxicity_of_odd_texts_and_one_sided_labels(spark, learned):
     assert len(scores) == 3 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark, learned):
+    """Made-up insults in three texts each among 24,000: leaving out rows would leave out insults."""
+    _, languages = learned
+    insults = [f"zz{a}{b}" for a in "abcdef" for b in "ghijkl"]
+    rows = [(f"{day} some {word} came", 1) for word in insults for day in ("today", "then", "once")]
+    names = ["".join("abcdefghij"[int(digit)] for digit in str(i)) for i in range(24_000)]
+    rows += [(f"today some {name} came", 0) for name in names]
+    docs = spark.createDataFrame([(i, t, label) for i, (t, label) in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, languages)
+    found = docs.select("toxic", (toxicity.score(F.col("text"), model, languages) >= 0.5).cast("int").alias("p"))
+    assert found.where("toxic <> p").count() == 0
+
+
 def brute_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
