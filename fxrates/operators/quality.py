@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxrates.functions.dates import is_weekday, month_start, weekdays_through
+from fxrates.functions.partitions import spread
 
 KEY = ["date", "base_currency", "target_currency"]
 SERIES = ["base_currency", "target_currency"]
@@ -91,7 +92,8 @@ def failing_records(rates: DataFrame) -> DataFrame:
 def duplicate_rows_report(rates: DataFrame) -> DataFrame:
     """Rows stored more than once, with their number of copies."""
     return (
-        rates.groupBy(*KEY, "rate")
+        spread(rates, *KEY)
+        .groupBy(*KEY, "rate")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
