@@ -2,7 +2,8 @@
 
 These are the checks a daily load runs after it writes, plus the reports an
 operator uses to find duplicates, corrections, weekend relabels, blended bases
-and holes to backfill.  All are aggregations with map-side pre-aggregation.
+and holes to backfill.  All are aggregations, with map-side pre-aggregation
+unless nearly every row is a group of its own.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def failing_records(rates: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for c in [*KEY, "rate"]:
         any_null = any_null | F.col(c).isNull()
-    by_key = rates.groupBy(*KEY).agg(
+    by_key = spread(rates, *KEY).groupBy(*KEY).agg(
         F.count_if(any_null).alias("null_required"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("rate") <= 0).alias("non_positive_rate"),
