@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Drop documents that score as toxic; learned from the labels of those that are left."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
     languages = language_id.fit(docs)
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"), languages)
+    model = toxicity.fit(docs, languages, labels=labels)
     scored = docs.withColumn("_score", toxicity.score(F.col("text"), model, languages))
     return scored.where("_score < 0.5").select(COLUMNS)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxrates.llm import language_id, near_duplicates, personal_data, toxicity
+from fxrates.llm import language_id, near_duplicates, personal_data, queries, toxicity
 from fxrates.llm.words import shingles, word_hashes
 
 DOCS = "doc_id long, text string, lang string, id long, component string"
@@ -66,6 +66,39 @@ def test_toxicity_of_odd_texts_and_one_sided_labels(spark, learned):
     assert len(scores) == 3 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
 
 
+def test_toxicity_moves_no_text_to_its_label(spark, tmp_path, monkeypatch, capsys):
+    """However large both tables are: only what is learned from the texts is shuffled."""
+    rows = [(i, f"made up words number {'abcdefghij'[i % 10]}", "en", int(i % 10 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    docs.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    store = toxicity.materialize
+
+    def explained(df, label):
+        df.explain("formatted")
+        return store(df, label)
+
+    monkeypatch.setattr(toxicity, "materialize", explained)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = queries.document_toxicity(spark, str(tmp_path))
+        assert found.count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(text|words)#", columns)]
+
+
+def test_toxicity_learns_the_same_from_labels_in_a_table_of_their_own(spark, data_root, learned):
+    docs, languages = learned
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "toxic")
+    labels = labels.union(labels.where("doc_id % 7 = 0"))
+    joined, apart = toxicity.fit(docs.join(labels, "doc_id"), languages), toxicity.fit(docs, languages, labels=labels)
+    assert len(joined.known) and np.array_equal(joined.known, apart.known) and joined.thresholds == apart.thresholds
+    assert all(np.array_equal(a, b) for a, b in zip(joined.parameters(), apart.parameters(), strict=True))
+
+
 def test_toxicity_is_learned_from_every_labelled_text(spark, learned):
     """Made-up insults in three texts each among 24,000: leaving out rows would leave out insults."""
     _, languages = learned
