@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fxrates.llm import language_id, near_duplicates, personal_data, queries, toxicity
 from fxrates.llm.words import shingles, word_hashes
 
@@ -66,10 +67,16 @@ def test_toxicity_of_odd_texts_and_one_sided_labels(spark, learned):
     assert len(scores) == 3 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
 
 
-def test_toxicity_moves_no_text_to_its_label(spark, tmp_path, monkeypatch, capsys):
+def without_toxic(spark, folder):
+    return corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+
+
+@pytest.mark.parametrize("scored", [queries.document_toxicity, without_toxic])
+def test_toxicity_moves_no_text_to_its_label(spark, tmp_path, monkeypatch, capsys, scored):
     """However large both tables are: only what is learned from the texts is shuffled."""
     rows = [(i, f"made up words number {'abcdefghij'[i % 10]}", "en", int(i % 10 == 0)) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    docs = docs.withColumn("source", F.lit("web")).withColumn("n_chars", F.length("text"))
     docs.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
     docs.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
     store = toxicity.materialize
@@ -82,8 +89,7 @@ def test_toxicity_moves_no_text_to_its_label(spark, tmp_path, monkeypatch, capsy
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        found = queries.document_toxicity(spark, str(tmp_path))
-        assert found.count() == len(rows)
+        scored(spark, str(tmp_path)).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
